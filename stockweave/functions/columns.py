@@ -114,3 +114,30 @@ def cosine_distance(a: Column | str, b: Column | str) -> Column:
     na = F.sqrt(F.aggregate(a, F.lit(0.0), lambda acc, v: acc + v * v))
     nb = F.sqrt(F.aggregate(b, F.lit(0.0), lambda acc, v: acc + v * v))
     return F.lit(1.0) - dot / (na * nb)
+
+
+# ---------------------------------------------------------------- masks
+
+def mask_sha256(c: Column | str) -> Column:
+    """Lower-case hex SHA-256 of the UTF-8 text; null stays null."""
+    return F.sha2(col_of(c).cast("string"), 256)
+
+
+def mask_last_four(c: Column | str) -> Column:
+    """'XXXXX' plus the last four characters; values of four characters or
+    fewer are hashed instead, since showing them would reveal them whole."""
+    c = col_of(c).cast("string")
+    return F.when(F.length(c) <= 4, mask_sha256(c)).otherwise(F.concat(F.lit("XXXXX"), F.right(c, F.lit(4))))
+
+
+def mask_card_number(c: Column | str) -> Column:
+    """'XXXX-XXXX-XXXX-' plus the last four characters."""
+    c = col_of(c).cast("string")
+    return F.concat(F.lit("XXXX-XXXX-XXXX-"), F.right(c, F.lit(4)))
+
+
+def mask_default(c: Column | str, data_type: str = "double") -> Column:
+    """The type's default value (0.0 for amounts); null stays null."""
+    c = col_of(c)
+    defaults = {"double": 0.0, "float": 0.0, "int": 0, "bigint": 0, "string": "", "boolean": False}
+    return F.when(c.isNotNull(), F.lit(defaults.get(data_type, None)).cast(data_type))
