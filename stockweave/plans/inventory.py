@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockweave.operators import inventory as inv_ops
 from stockweave.operators.inventory import DemandCurve
+from stockweave.operators.quality import check_contract, row_count_gate
 from stockweave.plans.common import load
+from stockweave.sources.sinks import write_table
 
 
 def _inputs(spark: SparkSession, data_dir: str, start=None, until="all"):
@@ -93,3 +98,71 @@ def slot_audit_hash(spark: SparkSession, data_dir: str, passes: int = 1,
     slots = pos.crossJoin(F.broadcast(inv_ops.slot_table(spark, curve).select("slot")))
     return slots.select("pos_key", "slot",
                         inv_ops.audit_hash(F.col("pos_key"), F.col("slot"), passes).alias("audit_hash"))
+
+
+@dataclass
+class NightlyResult:
+    positions: int
+    rows_written: int | None
+    gate_passed: bool | None
+    target: str | None
+    summary: DataFrame
+
+
+def run_nightly_job(spark: SparkSession, data_dir: str, target: str | None, start=None, until="all",
+                    dry_run: bool = False, curve: DemandCurve = DemandCurve()) -> NightlyResult:
+    """The nightly reconciliation as a job.
+
+    Reads the three tables in place with the business-date range on the scan,
+    builds the ledger, fails on column drift, writes the ledger to a staging
+    folder and checks there that rows written equal positions before it
+    replaces the previous run, then gates the published table on its row
+    count and returns the status summary. With ``dry_run`` the ledger is
+    checked (column contract and row count) but nothing is written.
+    """
+    inputs = _inputs(spark, data_dir, start, until)
+    pos = inputs.positions.persist(StorageLevel.MEMORY_AND_DISK)
+    expected = pos.count()
+    ledger = inv_ops.ledger_from_positions(pos, curve)
+    check_contract(ledger, inv_ops.LEDGER_COLUMNS)
+    if dry_run or target is None:
+        n = ledger.count()
+        check_contract(ledger, inv_ops.LEDGER_COLUMNS, expected, n)
+        summary = inv_ops.status_summary(ledger)
+        return NightlyResult(expected, None, None, None, summary)
+
+    def staged_ok(path: str):
+        staged = spark.read.parquet(path)
+        check_contract(staged, inv_ops.LEDGER_COLUMNS, expected, staged.count())
+
+    write_table(ledger.sortWithinPartitions("business_date", "store_id"), target, mode="overwrite",
+                validate=staged_ok)
+    pos.unpersist()
+    published = spark.read.parquet(target)
+    gate = row_count_gate(published, expected).first()
+    summary = inv_ops.status_summary(published)
+    return NightlyResult(expected, int(gate["row_count"]), bool(gate["passed"]), target, summary)
+
+
+def main(argv: list[str] | None = None) -> int:
+    """Command-line entry: ``python -m stockweave.plans.inventory --data DIR
+    --target DIR [--start D] [--until D|all] [--dry-run]``."""
+    import argparse
+
+    from stockweave.session import get_session
+    ap = argparse.ArgumentParser(description="Nightly stock reconciliation")
+    ap.add_argument("--data", required=True, help="folder holding pos_bronze, store_stock and stores")
+    ap.add_argument("--target", help="ledger output folder")
+    ap.add_argument("--start")
+    ap.add_argument("--until", default="all")
+    ap.add_argument("--dry-run", action="store_true")
+    args = ap.parse_args(argv)
+    spark = get_session("nightly-stock-reconciliation")
+    res = run_nightly_job(spark, args.data, args.target, args.start, args.until, args.dry_run)
+    print(f"positions={res.positions} rows_written={res.rows_written} gate_passed={res.gate_passed}")
+    res.summary.show(truncate=False)
+    return 0 if res.gate_passed in (True, None) else 1
+
+
+if __name__ == "__main__":
+    raise SystemExit(main())
