@@ -143,7 +143,7 @@ CONTENT_TYPES = {
 
 def object_table(spark: SparkSession, path: str, glob: str | None = None,
                  recursive: bool = True) -> DataFrame:
-    """List the files under ``path`` as an object table.
+    """List the (non-empty) files under ``path`` as an object table.
 
     Columns: ``uri``, ``file_name``, ``readable`` (content could be read and
     is non-empty), ``content_type`` (from the extension), ``size`` and
