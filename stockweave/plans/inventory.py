@@ -129,6 +129,10 @@ def run_nightly_job(spark: SparkSession, data_dir: str, target: str | None, star
         n = ledger.count()
         check_contract(ledger, inv_ops.LEDGER_COLUMNS, expected, n)
         summary = inv_ops.status_summary(ledger)
+        summary.persist()
+        summary.count()
+        pos.unpersist()
+        inputs.release()
         return NightlyResult(expected, None, None, None, summary)
 
     def staged_ok(path: str):
@@ -138,6 +142,7 @@ def run_nightly_job(spark: SparkSession, data_dir: str, target: str | None, star
     write_table(ledger.sortWithinPartitions("business_date", "store_id"), target, mode="overwrite",
                 validate=staged_ok)
     pos.unpersist()
+    inputs.release()
     published = spark.read.parquet(target)
     gate = row_count_gate(published, expected).first()
     summary = inv_ops.status_summary(published)
