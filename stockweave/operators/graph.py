@@ -242,8 +242,8 @@ def quarantine_lots(view: DataFrame) -> DataFrame:
 def intercept_recalled(sales: DataFrame, quarantine: DataFrame) -> DataFrame:
     """Each sale with ``intercepted`` when its lot is quarantined. Works on a
     streaming ``sales`` with a static quarantine list."""
-    q = quarantine.select("batch_id").distinct().withColumn("_q", F.lit(True))
-    return (sales.join(F.broadcast(q), "batch_id", "left")
+    q = small_side(quarantine.select("batch_id").distinct().withColumn("_q", F.lit(True)))
+    return (sales.join(q, "batch_id", "left")
                  .select("edge_id", "serial_number", "batch_id",
                          F.coalesce(F.col("_q"), F.lit(False)).alias("intercepted")))
 
@@ -311,10 +311,13 @@ def lot_reach(shipments: DataFrame, checkpoint_every: int = 4, max_rounds: int =
                        .join(reached, ["batch_id", "store_id"], "left_anti"))
         nxt = nxt.cache()
         if nxt.isEmpty():
+            nxt.unpersist()
             break
         reached = reached.unionByName(nxt.withColumn("min_hops", F.lit(hop)))
         if hop % checkpoint_every == 0:
             reached = _cut_lineage(reached)
+        if frontier.is_cached:
+            frontier.unpersist()
         frontier = nxt
     return reached.select("batch_id", "store_id", F.col("min_hops").cast("int").alias("min_hops"))
 

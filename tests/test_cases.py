@@ -243,3 +243,16 @@ def test_co_exposure_keeps_repeated_edges(spark):
     shoppers = spark.createDataFrame([("C1",), ("C2",), ("C3",)], "customer_id string")
     got = sorted((r["e1_edge_id"], r["e2_edge_id"]) for r in G.co_exposure(sales, lots, sups, shoppers, "C1").collect())
     assert got == [(1, 2), (1, 3)]
+
+
+def test_daily_shoppers_close_to_exact(spark, small, odd):
+    for d in (small, odd):
+        t = spark.read.parquet(f"{d}/pos_txn.parquet")
+        est = A.daily_shoppers(t)
+        ex = (t.filter("customer_id IS NOT NULL AND business_date IS NOT NULL")
+               .groupBy("business_date", "store_id").agg(F.count_distinct("customer_id").alias("exact")))
+        j = est.join(ex, ["business_date", "store_id"], "full_outer")
+        bad = j.filter(F.col("shoppers").isNull() | F.col("exact").isNull()
+                       | ((F.col("exact") <= 100) & (F.col("shoppers") != F.col("exact")))
+                       | (F.abs(F.col("shoppers") - F.col("exact")) > 0.05 * F.col("exact")))
+        assert bad.count() == 0
