@@ -357,3 +357,12 @@ def disruption_radius(supplier_id: str, lots: DataFrame, shipments: DataFrame, s
              .select(F.lit(supplier_id).alias("supplier_id"), "store_id", "item_id",
                      F.col("on_hand").cast("long").alias("on_hand"), "avg_daily_units", "days_of_cover",
                      F.coalesce("alternate_suppliers", F.array().cast("array<string>")).alias("alternate_suppliers")))
+
+
+def active_recalls(view: DataFrame, batch_id: str) -> DataFrame:
+    """Dispatch list for one lot: its sales under active recall with store
+    and buyer, ordered by store then edge."""
+    return (view.filter((F.col("batch_id") == F.lit(batch_id)) & F.col("is_active_recall"))
+                .select("batch_id", "edge_id", "store_id", "store_name", "city", "target_customer_id",
+                        "serial_number", "risk_class")
+                .orderBy("store_id", "edge_id"))

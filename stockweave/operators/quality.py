@@ -149,3 +149,15 @@ def parity_report(actual: DataFrame, expected: DataFrame, keys: list[str],
                                <= F.lit(tolerance) * F.greatest(F.lit(1.0), F.abs(y.cast("double"))))
         ok = c if ok is None else ok & c
     return j.withColumn("matches", F.coalesce(ok, F.lit(False)))
+
+
+def profile_summary(profiles: dict[str, DataFrame]) -> DataFrame:
+    """Columns profiled and rows scanned per table, from :func:`profile`
+    results keyed by table name."""
+    out = None
+    for name, prof in profiles.items():
+        s = prof.agg(F.count(F.lit(1)).alias("columns_profiled"), F.max("rows").alias("rows"),
+                     F.count_if(F.col("null_ratio") > 0).alias("columns_with_nulls")).select(
+            F.lit(name).alias("table_name"), "columns_profiled", "rows", "columns_with_nulls")
+        out = s if out is None else out.unionByName(s)
+    return out

@@ -99,3 +99,14 @@ def disruption_radius(spark: SparkSession, data_dir: str, supplier_id: str | Non
     return G.disruption_radius(supplier_id, load(spark, data_dir, "batch_lots"),
                                load(spark, data_dir, "lot_shipments"), load(spark, data_dir, "store_stock"),
                                load(spark, data_dir, "pos_txn"), days)
+
+
+def active_recall_dispatch(spark: SparkSession, data_dir: str, batch_id: str | None = None) -> DataFrame:
+    """Sales of one lot under active recall, for dispatch (default: the
+    quarantined lot with the most sales)."""
+    view = recall_360_view(spark, data_dir)
+    if batch_id is None:
+        row = (view.join(quarantine_lots(spark, data_dir), "batch_id", "left_semi")
+                   .groupBy("batch_id").count().orderBy(F.col("count").desc(), "batch_id").first())
+        batch_id = None if row is None else row["batch_id"]
+    return G.active_recalls(view, batch_id)

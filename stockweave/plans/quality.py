@@ -37,3 +37,12 @@ def run_parity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     rep = Q.parity_report(inv_ops.status_summary(closed), inv_ops.status_summary(windowed),
                           ["reconciliation_status"], measures)
     return rep.orderBy("reconciliation_status")
+
+
+def table_profile_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Columns profiled, rows and columns with nulls for the checkout,
+    shopper and product tables."""
+    profs = {"pos_txn": Q.profile(load(spark, data_dir, "pos_txn"), exclude=("items",)),
+             "shoppers": Q.profile(load(spark, data_dir, "shoppers")),
+             "products": Q.profile(load(spark, data_dir, "products"), exclude=("warranty_text",))}
+    return Q.profile_summary(profs)

@@ -342,3 +342,58 @@ def live_available_to_promise(spark: SparkSession, target: str, stock: DataFrame
              .withColumn("receipts", F.coalesce("receipts", F.lit(0)).cast("long"))
              .withColumn("sold", F.coalesce("sold", F.lit(0)).cast("long")))
     return j.withColumn("atp", (F.col("on_hand") + F.col("receipts") - F.col("sold") - F.lit(reserve)).cast("long"))
+
+
+def start_enrichment_log(spark: SparkSession, checkout_source: str, alert_source: str, target: str,
+                         checkpoint: str, available_now: bool = True,
+                         processing_time: str | None = None) -> list[StreamingQuery]:
+    """Two continuous exports into one upsert log: checkouts keyed
+    store#transaction and the alerts of either type, each micro-batch under
+    its batch id. :func:`read_enriched` resolves the log into one row per key,
+    so either side may arrive first and one alert type never nulls another."""
+    from stockweave.operators import serving as S
+    tx = S.export_transactions(read_appends(spark, checkout_source))
+    al = S.export_alerts(read_appends(spark, alert_source))
+
+    def sink(kind):
+        def write(batch: DataFrame, batch_id: int):
+            batch.write.mode("overwrite").parquet(f"{target}/{kind}/batch={batch_id}")
+        return write
+    out = []
+    for kind, df in (("tx", tx), ("alerts", al)):
+        w = df.writeStream.foreachBatch(sink(kind)).option("checkpointLocation", f"{checkpoint}/{kind}")
+        out.append(_trigger(w, available_now, processing_time).start())
+    return out
+
+
+def read_enriched(spark: SparkSession, target: str) -> DataFrame:
+    from stockweave.operators import serving as S
+    tx = spark.read.parquet(f"{target}/tx").drop("batch").dropDuplicates(["rowkey"])
+    return S.enrich_transactions(tx, spark.read.parquet(f"{target}/alerts").drop("batch"))
+
+
+def start_embedding_refresh(spark: SparkSession, source: str, key: str, text_col: str, store: str,
+                            checkpoint: str, available_now: bool = True,
+                            processing_time: str | None = None) -> StreamingQuery:
+    """Keep stored embeddings current as document rows are appended: each
+    micro-batch embeds only rows whose text hash is not stored yet and
+    appends them under its batch id; :func:`current_embeddings` reads the
+    newest vector per key."""
+    from stockweave.operators.documents import refresh_embeddings
+
+    def sink(batch: DataFrame, batch_id: int):
+        try:
+            existing = current_embeddings(spark, store, key)
+        except Exception:  # no stored vectors yet
+            existing = None
+        latest = batch.dropDuplicates([key, text_col])
+        fresh = refresh_embeddings(latest, existing, key, text_col).filter("refreshed")
+        fresh.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(f"{store}/batch={batch_id}")
+    w = read_appends(spark, source).writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
+    return _trigger(w, available_now, processing_time).start()
+
+
+def current_embeddings(spark: SparkSession, store: str, key: str) -> DataFrame:
+    df = spark.read.parquet(store)
+    best = df.groupBy(key).agg(F.max_by(F.struct(*[c for c in df.columns if c != key]), "batch_id").alias("_b"))
+    return best.select(key, "_b.*").drop("batch")

@@ -58,3 +58,13 @@ def test_threshold_alert_levels(spark):
     assert got[("tool_error_rate", dt.datetime(2026, 9, 1, 10, 0))] == (50.0, "critical")
     assert got[("scanned_gib", t)][1] == "critical"
     assert len(got) == 2
+
+
+def test_extraction_hook_runs_batch_function(spark):
+    import pandas as pd
+
+    def fields(b: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({"product_id": b["product_id"], "chars": b["warranty_text"].fillna("").str.len()})
+    docs = spark.createDataFrame([("a", "xyz"), ("b", None)], "product_id string, warranty_text string")
+    got = {r[0]: r[1] for r in D.extract_with(docs, fields, "product_id string, chars long").collect()}
+    assert got == {"a": 3, "b": 0}

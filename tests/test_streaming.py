@@ -141,3 +141,40 @@ def test_live_available_to_promise_equals_batch(spark, small, scratch):
     batch = I.available_to_promise(stock, txns, ships, lots, max(as_of, end_of_day))
     _same_rows(live.select("store_id", "item_id", "on_hand", "receipts", "sold", "atp"),
                batch.select("store_id", "item_id", "on_hand", "receipts", "sold", "atp"))
+
+
+def test_enrichment_log_either_order(spark, small, scratch):
+    from stockweave.operators import serving as S
+    from stockweave.plans import alerts as PA
+    txns = spark.read.parquet(f"{small}/pos_txn.parquet")
+    alerts = PA.consolidated_alerts(spark, small)
+    tsrc, asrc, out, ck = (f"{scratch}/{x}" for x in ("t", "a", "out", "ck"))
+    alerts.coalesce(1).write.parquet(asrc)
+    txns.limit(0).write.parquet(tsrc)
+    for q in J.start_enrichment_log(spark, tsrc, asrc, out, ck):
+        q.awaitTermination()
+    txns.coalesce(1).write.mode("append").parquet(tsrc)
+    for q in J.start_enrichment_log(spark, tsrc, asrc, out, ck):
+        q.awaitTermination()
+    got = J.read_enriched(spark, out)
+    want = S.enrich_transactions(S.export_transactions(txns), S.export_alerts(alerts))
+    cols = ["rowkey", "order_anomaly.is_order_anomaly", "cashier_promo_abuse.is_cashier_promo_abuse",
+            "cashier_promo_abuse.cashier_promo_abuse_alert_id"]
+    _same_rows(got.select(*cols), want.select(*cols))
+
+
+def test_live_embedding_refresh(spark, small, scratch):
+    products = spark.read.parquet(f"{small}/products.parquet").select("product_id", "warranty_text")
+    src, store, ck = f"{scratch}/src", f"{scratch}/store", f"{scratch}/ck"
+    products.coalesce(1).write.parquet(src)
+    J.start_embedding_refresh(spark, src, "product_id", "warranty_text", store, ck).awaitTermination()
+    first = spark.read.parquet(store).count()
+    # made-up text change for one product, appended as a new row
+    changed = products.limit(1).withColumn("warranty_text", F.lit("PRODUCT: Changed\nBRAND: B"))
+    changed.coalesce(1).write.mode("append").parquet(src)
+    J.start_embedding_refresh(spark, src, "product_id", "warranty_text", store, ck).awaitTermination()
+    assert spark.read.parquet(store).count() == first + 1
+    cur = J.current_embeddings(spark, store, "product_id")
+    assert cur.count() == products.count()
+    pid = changed.first()["product_id"]
+    assert cur.filter(F.col("product_id") == pid).first()["text"].startswith("PRODUCT: Changed")
