@@ -99,9 +99,10 @@ def cashier_trailing_features(txns: DataFrame, seconds: int = 3600) -> DataFrame
     """Each checkout with its cashier's activity over the trailing window:
     transactions, promos (discount > 0), promo rate, manual overrides,
     total discount and 100 x discount / subtotal."""
-    base = (distinct_checkouts(txns).filter(F.col("cashier_id").isNotNull())
-            .select("transaction_id", "store_id", "cashier_id", "event_timestamp", "discount",
-                    "subtotal_amount", "manual_discount_flag", "promo_code_applied", "total")
+    cols = ["store_id", "cashier_id", "event_timestamp", "discount", "subtotal_amount",
+            "manual_discount_flag", "promo_code_applied", "total"]
+    base = (distinct_checkouts(txns.filter(F.col("cashier_id").isNotNull()), cols)
+            .select("transaction_id", *cols)
             .withColumn("_us", F.unix_micros("event_timestamp")))
     metrics = {
         "txn_count": F.count(F.lit(1)),
@@ -217,7 +218,8 @@ def sliding_windows(txns: DataFrame, window_minutes: int = 60, slide_minutes: in
     if window_minutes % slide_minutes:
         raise ValueError("window length must be a multiple of the slide")
     step_s = slide_minutes * 60
-    per_step = (distinct_checkouts(txns).filter(F.col("cashier_id").isNotNull())
+    per_step = (distinct_checkouts(txns.filter(F.col("cashier_id").isNotNull()),
+                                   ["store_id", "cashier_id", "event_timestamp", "manual_discount_flag", "discount"])
                 .withColumn("_step", F.floor(F.unix_seconds("event_timestamp") / F.lit(step_s)).cast("long"))
                 .groupBy("store_id", "cashier_id", "_step")
                 .agg(F.count(F.lit(1)).alias("_n"),

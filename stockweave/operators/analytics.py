@@ -18,9 +18,17 @@ from stockweave.functions.columns import (
 from stockweave.operators.common import distinct_by_key, latest_per_key
 
 
-def distinct_checkouts(txns: DataFrame) -> DataFrame:
-    """One row per transaction_id; replays are identical copies."""
-    return distinct_by_key(txns, "transaction_id")
+def distinct_checkouts(txns: DataFrame, cols: list[str] | None = None) -> DataFrame:
+    """One row per transaction_id; replays are identical copies.
+
+    Because copies are identical, row filters may run before this dedup with
+    the same result; callers filter first so the predicates reach the scan
+    and the dedup shuffles only the rows that are kept. With ``cols`` only
+    those columns (and the id) are kept and the dedup is a hash aggregate
+    over them, cheaper than keeping a first value of every column."""
+    if cols is None:
+        return distinct_by_key(txns, "transaction_id")
+    return txns.select(*dict.fromkeys(["transaction_id", *cols])).distinct()
 
 
 def cents_sum(c: Column) -> Column:
@@ -76,9 +84,9 @@ def warranty_status(lookup: DataFrame, as_of: dt.date, customer_id=None,
 
 def cashier_log(txns: DataFrame, cashier: str, n: int = 10) -> DataFrame:
     """A cashier's earliest checkouts in time order."""
-    return (distinct_checkouts(txns).filter(F.col("cashier_id") == F.lit(cashier))
-            .select("transaction_id", "event_timestamp", "store_id", "pos_terminal_id",
-                    "cashier_id", "payment_method", "total")
+    cols = ["event_timestamp", "store_id", "pos_terminal_id", "cashier_id", "payment_method", "total"]
+    return (distinct_checkouts(txns.filter(F.col("cashier_id") == F.lit(cashier)), cols)
+            .select("transaction_id", *cols)
             .orderBy("event_timestamp", "transaction_id").limit(n))
 
 
@@ -87,7 +95,8 @@ def intraday_revenue(txns: DataFrame, date: dt.date, by: list[str] | None = None
     """Per store (and optional extra keys) for one business date:
     transactions, net revenue (no filter on total) and units."""
     by = ["store_id"] + (by or [])
-    out = (distinct_checkouts(txns).filter(F.col("business_date") == F.lit(date))
+    need = by + ["subtotal_amount", "discount", "tax_amount", "total_quantity"]
+    out = (distinct_checkouts(txns.filter(F.col("business_date") == F.lit(date)), need)
            .groupBy(*by)
            .agg(F.count(F.lit(1)).alias("transactions"),
                 cents_sum(net_revenue(positive_only=False)).alias("net_revenue"),
@@ -100,8 +109,8 @@ def intraday_revenue(txns: DataFrame, date: dt.date, by: list[str] | None = None
 def net_revenue_by_store_day(txns: DataFrame) -> DataFrame:
     """Glossary net revenue per store and business date over checkouts with
     a positive total."""
-    return (distinct_checkouts(txns)
-            .filter(F.col("business_date").isNotNull() & (F.col("total") > 0))
+    need = ["business_date", "store_id", "subtotal_amount", "discount", "tax_amount", "total"]
+    return (distinct_checkouts(txns.filter(F.col("business_date").isNotNull() & (F.col("total") > 0)), need)
             .groupBy("business_date", "store_id")
             .agg(cents_sum(net_revenue(positive_only=True)).alias("net_revenue"),
                  F.count(F.lit(1)).alias("transactions")))
@@ -127,8 +136,8 @@ def simple_cover_status(stock: DataFrame, txns: DataFrame, date: dt.date,
     """Glossary cover per store and item on one date: on-hand over units sold
     per trading hour, with status thresholds 6 and 12."""
     s = dedup_stock_counts(stock).withColumn("on_hand", F.col("shelf_qty") + F.col("backroom_qty"))
-    sold = (basket_lines(distinct_checkouts(txns).filter(F.col("business_date") == F.lit(date)),
-                         ["store_id"])
+    sold = (basket_lines(distinct_checkouts(txns.filter(F.col("business_date") == F.lit(date)),
+                                            ["store_id", "items"]), ["store_id"])
             .groupBy("store_id", "item_id").agg(F.sum("quantity").cast("long").alias("units_sold")))
     j = s.join(sold, ["store_id", "item_id"], "left").withColumn(
         "units_sold", F.coalesce(F.col("units_sold"), F.lit(0)).cast("long"))
@@ -161,10 +170,9 @@ def store_snapshot(txns: DataFrame, stock: DataFrame, store_id: str, item_id: st
     ``as_of`` beside one item's shelf and backroom counts."""
     spark = txns.sparkSession
     day_start = dt.datetime.combine(as_of.date(), dt.time())
-    rev = (distinct_checkouts(txns)
-           .filter((F.col("store_id") == F.lit(store_id))
-                   & (F.col("event_timestamp") >= F.lit(day_start))
-                   & (F.col("event_timestamp") <= F.lit(as_of)))
+    rev = (distinct_checkouts(txns.filter((F.col("store_id") == F.lit(store_id))
+                                          & (F.col("event_timestamp") >= F.lit(day_start))
+                                          & (F.col("event_timestamp") <= F.lit(as_of))), ["total"])
            .agg(F.coalesce(cents_sum(F.col("total")), F.lit(0.0)).alias("gross_revenue_usd")))
     st = (latest_per_key(stock.filter((F.col("store_id") == F.lit(store_id))
                                       & (F.col("item_id") == F.lit(item_id)))
@@ -195,7 +203,7 @@ def daily_shoppers(txns: DataFrame, lg_k: int = 14) -> DataFrame:
 
 def authorization_audit(txns: DataFrame) -> DataFrame:
     """Card payments: captured ones proceed to receipt, all others are voided."""
-    return (distinct_checkouts(txns).filter(F.col("payment_method") != F.lit("CASH"))
+    return (distinct_checkouts(txns.filter(F.col("payment_method") != F.lit("CASH")), ["store_id", "auth_status"])
             .select("transaction_id", "store_id", "auth_status",
                     F.when(F.col("auth_status") == F.lit("CAPTURED"), F.lit("RECEIPT"))
                      .otherwise(F.lit("VOID")).alias("action")))

@@ -108,8 +108,8 @@ def top_offender_audit(spark: SparkSession, data_dir: str, as_of: dt.datetime |
     """Checkouts of the top-ranked offender in the trailing days, cards masked."""
     as_of = as_of or default_as_of(spark, data_dir)
     top = offender_ranking(spark, data_dir, as_of, days, n=1).select("store_id", "cashier_id")
-    txns = distinct_checkouts(_txn(spark, data_dir)).filter(
-        R.in_period(F.col("event_timestamp"), as_of, days=days))
+    txns = distinct_checkouts(_txn(spark, data_dir).filter(
+        R.in_period(F.col("event_timestamp"), as_of, days=days)))
     cond = (txns["store_id"].eqNullSafe(top["store_id"])) & (txns["cashier_id"].eqNullSafe(top["cashier_id"]))
     return txns.join(F.broadcast(top), cond, "left_semi").select(
         "transaction_id", "store_id", "cashier_id", "event_timestamp", "total",

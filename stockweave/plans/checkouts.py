@@ -101,8 +101,7 @@ def store_item_snapshot(spark: SparkSession, data_dir: str, store_id: str | None
 
 
 def latest_checkouts(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
-    t = A.distinct_checkouts(_txn(spark, data_dir)).select(
-        "transaction_id", "event_timestamp", "store_id", "total")
+    t = A.distinct_checkouts(_txn(spark, data_dir), ["event_timestamp", "store_id", "total"])
     return A.latest_rows(t, "event_timestamp", "transaction_id", n)
 
 
