@@ -66,7 +66,8 @@ def order_anomaly_alerts(txns: DataFrame, scores: DataFrame, threshold: float =
     """Alerts for checkouts the order-anomaly model labels 1 with risk at
     least ``threshold``."""
     s = latest_scores(scores, ANOMALY_TYPE).select("transaction_id", "risk_score", "predicted_label")
-    j = distinct_checkouts(txns).join(s, "transaction_id", "inner").filter(is_high_risk(threshold))
+    t = distinct_checkouts(txns, ["event_timestamp", "store_id", "cashier_id", "discount", "subtotal_amount"])
+    j = t.join(s, "transaction_id", "inner").filter(is_high_risk(threshold))
     return j.select(
         alert_id("ALT-ANOMALY-", F.col("event_timestamp"), F.col("transaction_id")).alias("alert_id"),
         "store_id", F.lit(ANOMALY_TYPE).alias("alert_type"), F.lit(ANOMALY_SOURCE).alias("alert_source"),

@@ -47,9 +47,9 @@ def basket_lines(txns: DataFrame, cols: list[str] | None = None) -> DataFrame:
 def warranty_lookup(txns: DataFrame, products: DataFrame,
                     transaction_id: str | None = None) -> DataFrame:
     """Warranty terms for every basket line whose item is in the catalogue."""
-    t = distinct_checkouts(txns)
     if transaction_id is not None:
-        t = t.filter(F.col("transaction_id") == F.lit(transaction_id))
+        txns = txns.filter(F.col("transaction_id") == F.lit(transaction_id))
+    t = distinct_checkouts(txns, ["business_date", "customer_id", "store_id", "payment_method", "items"])
     lines = basket_lines(t, ["transaction_id", "business_date", "customer_id",
                              "store_id", "payment_method"])
     cat = products.select(F.col("product_id").alias("item_id"), "warranty_duration_months",
@@ -153,7 +153,7 @@ def simple_cover_status(stock: DataFrame, txns: DataFrame, date: dt.date,
 def gross_margin(txns: DataFrame, products: DataFrame) -> DataFrame:
     """Revenue, cost of goods and gross margin per product category; lines
     without a product or with unknown cost are left out."""
-    lines = basket_lines(distinct_checkouts(txns)).drop("category")
+    lines = basket_lines(distinct_checkouts(txns, ["items"])).drop("category")
     cat = products.select(F.col("product_id").alias("item_id"), "category", "unit_cost_usd")
     j = lines.join(cat, "item_id", "inner").filter(F.col("unit_cost_usd").isNotNull())
     rev = F.col("quantity") * F.col("unit_price") - F.col("item_discount")

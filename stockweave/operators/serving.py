@@ -78,7 +78,7 @@ def prefix_scan(rows: DataFrame, prefix: str, n: int = 20, key: str = "row_key")
 def salted_keys(txns: DataFrame, buckets: int = 16) -> DataFrame:
     """Hot-spot-safe keys: ``<salt>#STORE#<store>#TXN#<id>#TS#<reverse ts>``
     with the salt a CRC32 bucket of the store."""
-    t = distinct_checkouts(txns)
+    t = distinct_checkouts(txns, ["store_id", "event_timestamp"])
     salt = salt_bucket(F.col("store_id"), buckets)
     key = F.concat(salt, F.lit("#STORE#"), F.col("store_id"), F.lit("#TXN#"), F.col("transaction_id"),
                    F.lit("#TS#"), reverse_micros(F.col("event_timestamp")))
