@@ -178,3 +178,31 @@ def test_live_embedding_refresh(spark, small, scratch):
     assert cur.count() == products.count()
     pid = changed.first()["product_id"]
     assert cur.filter(F.col("product_id") == pid).first()["text"].startswith("PRODUCT: Changed")
+
+
+def test_checkout_conform_stream_equals_batch(spark, small, scratch):
+    bronze = spark.read.parquet(f"{small}/pos_bronze.parquet")
+    src, silver, gold, ck = (f"{scratch}/{x}" for x in ("src", "silver", "gold", "ck"))
+    bronze.coalesce(1).write.parquet(src)
+    for _ in range(2):
+        J.start_checkout_conform(spark, src, silver, gold, ck).awaitTermination()
+    batch = I.conform_message(I.with_row_position(spark.read.parquet(src).select("*", "_metadata")))
+    _same_rows(spark.read.parquet(silver).drop("batch"), batch)
+    assert spark.read.parquet(gold).count() == batch.filter("business_date IS NOT NULL").count()
+
+
+def test_alert_streams_equal_batch(spark, small, scratch):
+    txns = spark.read.parquet(f"{small}/pos_txn.parquet")
+    scores = spark.read.parquet(f"{small}/txn_scores.parquet")
+    src, out, ck = f"{scratch}/src", f"{scratch}/anomaly", f"{scratch}/ck"
+    txns.coalesce(1).write.parquet(src)
+    J.start_order_anomaly_alerts(spark, src, scores, out, ck).awaitTermination()
+    _same_rows(spark.read.parquet(out), R.order_anomaly_alerts(txns, scores))
+    feats = R.cashier_trailing_features(txns)
+    fsrc, stats, alerts, ck2 = (f"{scratch}/{x}" for x in ("feats", "stats", "alerts", "ck2"))
+    feats.coalesce(1).write.parquet(fsrc)
+    for _ in range(2):
+        J.start_abuse_routing(spark, fsrc, scores, stats, alerts, ck2).awaitTermination()
+    routed = R.route_cashier_scores(feats, scores)
+    assert spark.read.parquet(stats).count() == routed.count()
+    _same_rows(spark.read.parquet(alerts).drop("batch"), R.abuse_alerts(routed))
