@@ -72,27 +72,12 @@ def simple_cover_hours(on_hand: Column | str, units_sold: Column | str,
     return F.when(units_sold != 0, on_hand / (units_sold / F.lit(trading_hours)))
 
 
-def round_half_up(c: Column | str, scale: int) -> Column:
-    """Round a double to ``scale`` decimals, halves away from zero.
-
-    The value goes through a decimal cast first, so 1.005 is treated as the
-    decimal text it prints as rather than its binary neighbour."""
-    c = col_of(c)
-    return F.round(c.cast("decimal(38,12)"), scale).cast("double")
 
 
-def money_sum(c: Column | str) -> Column:
-    """Exact sum of two-decimal money values, returned as a double."""
-    return F.sum(col_of(c).cast("decimal(18,2)")).cast("double")
 
 
-def safe_ratio(num: Column, den: Column) -> Column:
-    """num / den, null when den is zero or null (ANSI-safe)."""
-    return F.try_divide(num, den)
 
 
-def epoch_millis(c: Column | str) -> Column:
-    return F.unix_millis(col_of(c))
 
 
 def reverse_micros(c: Column | str) -> Column:

@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockweave.functions.columns import (
-    STATUS_CRITICAL, STATUS_MONITOR, STATUS_NORMAL, net_revenue,
+    STATUS_CRITICAL, STATUS_MONITOR, STATUS_NORMAL, net_revenue, simple_cover_hours, total_on_hand,
 )
+from stockweave.functions.columns import shelf_stock_ratio as shelf_stock_ratio_pct
 from stockweave.operators.common import distinct_by_key, latest_per_key
 
 
@@ -126,9 +127,8 @@ def dedup_stock_counts(stock: DataFrame) -> DataFrame:
 def shelf_stock_ratio(stock: DataFrame) -> DataFrame:
     """Shelf share of on-hand stock per store and item, in percent."""
     s = dedup_stock_counts(stock)
-    total = F.col("shelf_qty") + F.col("backroom_qty")
-    return s.select("store_id", "item_id", total.cast("int").alias("total_on_hand"),
-                    F.when(total != 0, F.lit(100.0) * F.col("shelf_qty") / total).alias("shelf_pct"))
+    return s.select("store_id", "item_id", total_on_hand().cast("int").alias("total_on_hand"),
+                    shelf_stock_ratio_pct().alias("shelf_pct"))
 
 
 def simple_cover_status(stock: DataFrame, txns: DataFrame, date: dt.date,
@@ -141,8 +141,7 @@ def simple_cover_status(stock: DataFrame, txns: DataFrame, date: dt.date,
             .groupBy("store_id", "item_id").agg(F.sum("quantity").cast("long").alias("units_sold")))
     j = s.join(sold, ["store_id", "item_id"], "left").withColumn(
         "units_sold", F.coalesce(F.col("units_sold"), F.lit(0)).cast("long"))
-    cover = F.when(F.col("units_sold") != 0,
-                   F.col("on_hand") / (F.col("units_sold") / F.lit(float(trading_hours))))
+    cover = simple_cover_hours("on_hand", "units_sold", trading_hours)
     status = (F.when(F.col("cover_hours") <= 6.0, F.lit(STATUS_CRITICAL))
                .when(F.col("cover_hours") <= 12.0, F.lit(STATUS_MONITOR))
                .otherwise(F.lit(STATUS_NORMAL)))

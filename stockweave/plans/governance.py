@@ -4,7 +4,6 @@ and prompt screening."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from stockweave.operators import governance as V
 from stockweave.operators.telemetry import event_view

@@ -4,7 +4,6 @@ parity of two reconciliation routes."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from stockweave.operators import inventory as inv_ops
 from stockweave.operators import quality as Q
