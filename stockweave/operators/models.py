@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 ORDER_FEATURES = ["line_count", "total_quantity", "subtotal_amount", "discount", "tax_amount", "total",
-                  "discount_ratio", "tier_rank"]
+                  "discount_ratio", "tier_rank", "manual_flag", "promo_present", "total_mismatch"]
 ABUSE_FEATURES = ["txn_count", "promo_count", "promo_rate", "manual_override_count", "total_discount_usd",
                   "avg_discount_pct", "manual_flag", "promo_present", "discount", "total"]
 
@@ -34,8 +34,15 @@ def _tier_rank(c):
 
 
 def order_model_frame(features: DataFrame) -> DataFrame:
+    """Model inputs from the order feature row plus the checkout's override
+    flag, promo code and whether its total fails to reconcile."""
+    mismatch = F.abs(F.col("total") - (F.col("subtotal_amount") - F.col("discount") + F.col("tax_amount"))) > 0.01
     return (features.withColumn("discount_ratio", F.coalesce(F.try_divide("discount", "subtotal_amount"), F.lit(0.0)))
-                    .withColumn("tier_rank", _tier_rank(F.col("loyalty_tier"))))
+                    .withColumn("tier_rank", _tier_rank(F.col("loyalty_tier")))
+                    .withColumn("manual_flag", F.col("manual_discount_flag").cast("double"))
+                    .withColumn("promo_present",
+                                (F.coalesce(F.trim("promo_code_applied"), F.lit("")) != "").cast("double"))
+                    .withColumn("total_mismatch", F.coalesce(mismatch, F.lit(False)).cast("double")))
 
 
 def abuse_model_frame(features: DataFrame) -> DataFrame:

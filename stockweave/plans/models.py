@@ -10,15 +10,23 @@ from stockweave.operators import models as M
 from stockweave.plans.common import load
 
 
+def order_training_frame(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """(model inputs of every checkout, those with the outside service's label)."""
+    txns = load(spark, data_dir, "pos_txn")
+    extra = txns.select("transaction_id", "manual_discount_flag", "promo_code_applied").dropDuplicates(["transaction_id"])
+    feats = M.order_model_frame(R.order_features(txns).join(extra, "transaction_id"))
+    labels = (R.latest_scores(load(spark, data_dir, "txn_scores"), R.ANOMALY_TYPE)
+              .filter(F.col("predicted_label").isin("0", "1"))
+              .select("transaction_id", F.col("predicted_label").cast("double").alias("label")))
+    return feats, feats.join(labels, "transaction_id")
+
+
 def order_anomaly_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every checkout's feature row with a logistic model fitted to the
     labels the outside order-anomaly service assigned (latest score per
     transaction); adds predicted_label and the probability of class 1."""
-    feats = M.order_model_frame(R.order_features(load(spark, data_dir, "pos_txn")))
-    labels = (R.latest_scores(load(spark, data_dir, "txn_scores"), R.ANOMALY_TYPE)
-              .filter(F.col("predicted_label").isin("0", "1"))
-              .select("transaction_id", F.col("predicted_label").cast("double").alias("label")))
-    model = M.fit(feats.join(labels, "transaction_id"), M.ORDER_FEATURES)
+    feats, labelled = order_training_frame(spark, data_dir)
+    model = M.fit(labelled, M.ORDER_FEATURES)
     return M.score(model, feats, M.ORDER_FEATURES).select(
         "transaction_id", "store_id", "cashier_id", "predicted_label", "risk_score")
 

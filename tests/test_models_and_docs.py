@@ -68,3 +68,16 @@ def test_extraction_hook_runs_batch_function(spark):
     docs = spark.createDataFrame([("a", "xyz"), ("b", None)], "product_id string, warranty_text string")
     got = {r[0]: r[1] for r in D.extract_with(docs, fields, "product_id string, chars long").collect()}
     assert got == {"a": 3, "b": 0}
+
+
+def test_order_scorer_beats_chance_on_held_out_rows(spark, data_root):
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+
+    from stockweave.operators import models as M
+    from stockweave.plans import models
+    _, labelled = models.order_training_frame(spark, f"{data_root}/sf0.01")
+    fold = labelled.withColumn("_f", F.pmod(F.xxhash64("transaction_id"), F.lit(5)))
+    model = M.fit(fold.filter("_f != 0"), M.ORDER_FEATURES)
+    scored = M.score(model, fold.filter("_f = 0"), M.ORDER_FEATURES)
+    auc = BinaryClassificationEvaluator(rawPredictionCol="risk_score", labelCol="label").evaluate(scored)
+    assert auc > 0.55
