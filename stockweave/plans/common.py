@@ -14,6 +14,10 @@ SQL_DIR = Path(__file__).with_name("sql")
 
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a table for a job. Business dates, hours and day boundaries are
+    defined in UTC, so the session time zone is pinned to UTC first."""
+    if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
     return table(spark, data_dir, name)
 
 

@@ -171,3 +171,8 @@ def main(argv: list[str] | None = None) -> int:
 
 if __name__ == "__main__":
     raise SystemExit(main())
+
+
+def demand_shape_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observed hour-of-day sales profile against the ledger's demand curve."""
+    return inv_ops.demand_shape_check(load(spark, data_dir, "pos_txn"))
