@@ -256,3 +256,15 @@ def test_daily_shoppers_close_to_exact(spark, small, odd):
                        | ((F.col("exact") <= 100) & (F.col("shoppers") != F.col("exact")))
                        | (F.abs(F.col("shoppers") - F.col("exact")) > 0.05 * F.col("exact")))
         assert bad.count() == 0
+
+
+def test_jobs_work_in_utc_whatever_the_session_zone(spark, small):
+    from stockweave.plans import streams
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        rows = streams.bronze_landing(spark, small).filter("_ingested_at IS NOT NULL").limit(50).collect()
+        assert spark.conf.get("spark.sql.session.timeZone") == "UTC"
+        for r in rows:
+            assert r["ingest_day"] == r["_ingested_at"].date()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
