@@ -76,19 +76,23 @@ def order_anomaly_alerts(txns: DataFrame, scores: DataFrame, threshold: float =
 
 
 def trailing_window_metrics(df: DataFrame, partition: list[str], ts_micros: str,
-                            span_micros: int, metrics: dict[str, Column]) -> DataFrame:
+                            span_micros: int, metrics: dict[str, Column],
+                            bucket_spans: int = 4) -> DataFrame:
     """Add trailing-window aggregates over [t - span, t] (both ends inclusive)
     per ``partition``, bounded in memory for hot keys.
 
-    Rows are assigned to time buckets of width ``span``; each row is also
-    copied into the next bucket as context. A window over one partition key
-    and bucket then sees every row its frame can reach, so no task ever holds
-    more than two spans of one key, however skewed the key is. Only the
-    original rows are returned.
+    Rows are assigned to time buckets ``bucket_spans`` spans wide; rows in the
+    last span of a bucket are also copied into the next bucket as context. A
+    window over one partition key and bucket then sees every row its frames
+    can reach, so no task holds more than ``bucket_spans + 1`` spans of one
+    key however skewed the key is, and only ``1 / bucket_spans`` of the rows
+    are copied. Only the original rows are returned.
     """
-    bucket = F.floor(F.col(ts_micros) / F.lit(span_micros)).cast("long")
+    width = span_micros * bucket_spans
+    bucket = F.floor(F.col(ts_micros) / F.lit(width)).cast("long")
     own = df.withColumn("_bucket", bucket).withColumn("_own", F.lit(True))
-    ctx = df.withColumn("_bucket", bucket + 1).withColumn("_own", F.lit(False))
+    tail = F.col(ts_micros) >= (bucket + 1) * F.lit(width) - F.lit(span_micros)
+    ctx = df.filter(tail).withColumn("_bucket", bucket + 1).withColumn("_own", F.lit(False))
     both = own.unionByName(ctx)
     w = (Window.partitionBy(*partition, "_bucket").orderBy(F.col(ts_micros))
                .rangeBetween(-span_micros, 0))

@@ -268,3 +268,23 @@ def test_jobs_work_in_utc_whatever_the_session_zone(spark, small):
             assert r["ingest_day"] == r["_ingested_at"].date()
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_trailing_window_matches_brute_force_at_bucket_edges(spark):
+    import random
+    rnd = random.Random(11)
+    edge = dt.datetime(2026, 9, 1, 4, 0)  # a multiple of the 4-hour bucket width
+    rows = []
+    for i in range(300):
+        off = rnd.choice([0, 1, -1, 3600, -3600, 3599, -3599]) + rnd.randint(-5000, 5000) * rnd.choice([0, 1])
+        ts = edge + dt.timedelta(seconds=off, microseconds=rnd.choice([0, 0, 500000]))
+        rows.append((f"T{i}", "S", rnd.choice(["C1", "C2"]), ts, float(rnd.choice([0, 0, 1, 2.5])), 10.0,
+                     rnd.random() < 0.3, None, 10.0))
+    got = {r["transaction_id"]: r for r in R.cashier_trailing_features(_txn(spark, rows)).collect()}
+    for tid, _, c, ts, disc, _, man, _, _ in rows:
+        win = [r for r in rows if r[2] == c and ts - dt.timedelta(hours=1) <= r[3] <= ts]
+        g = got[tid]
+        assert g["txn_count"] == len(win)
+        assert g["promo_count"] == sum(1 for r in win if r[4] > 0)
+        assert g["manual_override_count"] == sum(1 for r in win if r[6])
+        assert g["total_discount_usd"] == pytest.approx(round(sum(r[4] for r in win), 2))
