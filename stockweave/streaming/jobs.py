@@ -203,7 +203,7 @@ def trailing_features_stream(txns: DataFrame, seconds: int = 3600, lateness: str
     lateness) of each cashier's checkouts is kept as keyed state, expired by
     event-time timeout. Equals the batch form for in-order arrival."""
     late_s = int(pd.Timedelta(lateness).total_seconds())
-    base = (I.drop_replays(txns, ("store_id", "transaction_id"), delay=lateness)
+    base = (I.drop_replays(txns, ("store_id", "transaction_id"), delay=lateness, clock="event")
             .filter(F.col("cashier_id").isNotNull())
             .select("transaction_id", "store_id", "cashier_id", "event_timestamp", "discount", "subtotal_amount",
                     "manual_discount_flag"))

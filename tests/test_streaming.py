@@ -67,8 +67,13 @@ def test_feed_validation_routes_every_row_once(spark, small, scratch):
 
 
 def test_replay_dedup_stream_equals_batch(spark, small, scratch):
+    # file order is arrival order: some checkouts arrive hours or days late
     txns = spark.read.parquet(f"{small}/pos_txn.parquet")
-    parts = _split_write(txns, f"{scratch}/prep", 3, "event_timestamp")
+    ordered = txns.withColumn("_arrival", F.monotonically_increasing_id())
+    parts = [p for p in _split_write(ordered, f"{scratch}/prep", 3, "_arrival")]
+    for p in parts:
+        spark.read.parquet(p).drop("_arrival").coalesce(1).write.parquet(p + "_clean")
+    parts = [p + "_clean" for p in parts]
     src, out, ck = f"{scratch}/src", f"{scratch}/out", f"{scratch}/ck"
     _stage(spark, parts, src, 1)
     J.start_replay_dedup(spark, src, out, ck).awaitTermination()
