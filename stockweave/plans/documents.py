@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockweave.operators import documents as D
+from stockweave.operators.common import small_side
 from stockweave.operators import vectors as VX
 from stockweave.operators.telemetry import event_view
 from stockweave.plans.common import load
@@ -187,8 +188,8 @@ def product_category_classify(spark: SparkSession, data_dir: str, categories: li
     cats = p.select("category").distinct()
     if categories is not None:
         cats = cats.filter(F.col("category").isin(*categories))
-    cats = cats.withColumn("cat_id", F.dense_rank().over(Window.orderBy("category")).cast("long"))
-    cells = (docs.join(F.broadcast(cats), "category")
+    cats = small_side(cats.withColumn("cat_id", F.dense_rank().over(Window.orderBy("category")).cast("long")))
+    cells = (docs.join(cats, "category")
                  .select("cat_id", F.posexplode("embedding").alias("pos", "x"))
                  .groupBy("cat_id", "pos").agg(F.avg("x").alias("x")))
     centroids = (cells.groupBy("cat_id").agg(F.array_sort(F.collect_list(F.struct("pos", "x"))).alias("_c"))
@@ -196,7 +197,7 @@ def product_category_classify(spark: SparkSession, data_dir: str, categories: li
     q = docs.withColumn("doc_id", F.xxhash64("product_id"))
     hits = D.search(centroids, "cat_id", q, "doc_id", k=1)
     return (hits.join(q.select("doc_id", "product_id", F.col("category").alias("actual_category")), "doc_id")
-                .join(F.broadcast(cats), "cat_id")
+                .join(cats, "cat_id")
                 .select("product_id", "category", (F.lit(1.0) - F.col("distance")).alias("similarity"),
                         "actual_category"))
 
