@@ -114,10 +114,10 @@ def run_nightly_job(spark: SparkSession, data_dir: str, target: str | None, star
     """The nightly reconciliation as a job.
 
     Reads the three tables in place with the business-date range on the scan,
-    builds the ledger, fails on column drift, writes the ledger to a staging
-    folder and checks there that rows written equal positions before it
-    replaces the previous run, then gates the published table on its row
-    count and returns the status summary. With ``dry_run`` the ledger is
+    builds the ledger, fails on column drift, writes the ledger (one folder
+    per business date) to a staging folder and checks there that rows
+    written equal positions before it replaces the previous run, then gates
+    the published table on its row count and returns the status summary. With ``dry_run`` the ledger is
     checked (column contract and row count) but nothing is written.
     """
     inputs = _inputs(spark, data_dir, start, until)
@@ -135,15 +135,20 @@ def run_nightly_job(spark: SparkSession, data_dir: str, target: str | None, star
         inputs.release()
         return NightlyResult(expected, None, None, None, summary)
 
+    def read_ledger(path: str) -> DataFrame:
+        return spark.read.parquet(path).select(*inv_ops.LEDGER_COLUMNS)
+
     def staged_ok(path: str):
-        staged = spark.read.parquet(path)
+        staged = read_ledger(path)
         check_contract(staged, inv_ops.LEDGER_COLUMNS, expected, staged.count())
 
-    write_table(ledger.sortWithinPartitions("business_date", "store_id"), target, mode="overwrite",
-                validate=staged_ok)
+    # one folder per business date, spread over stores so a busy day is
+    # written by many tasks; rows sorted by store for min/max skipping
+    out = ledger.repartition("business_date", "store_id").sortWithinPartitions("store_id", "item_id")
+    write_table(out, target, mode="overwrite", partition_by=["business_date"], validate=staged_ok)
     pos.unpersist()
     inputs.release()
-    published = spark.read.parquet(target)
+    published = read_ledger(target)
     gate = row_count_gate(published, expected).first()
     summary = inv_ops.status_summary(published)
     return NightlyResult(expected, int(gate["row_count"]), bool(gate["passed"]), target, summary)

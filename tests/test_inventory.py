@@ -134,6 +134,8 @@ def test_nightly_job_writes_checks_and_replaces(spark, small, scratch):
     assert first.gate_passed and first.rows_written == first.positions
     second = P.run_nightly_job(spark, small, target, start="2026-09-01", until="2026-09-03")
     assert second.gate_passed and spark.read.parquet(target).count() == second.positions < first.positions
+    day = spark.read.parquet(target).filter(F.col("business_date") == F.lit(dt.date(2026, 9, 2)))
+    assert "PartitionFilters: [isnotnull(business_date" in day._jdf.queryExecution().executedPlan().toString()
 
 
 def test_date_filter_reaches_the_scan(spark, small):
