@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 DEFAULT_CONF = {
@@ -31,26 +33,18 @@ def get_session(app_name: str = "stockweave", master: str | None = None,
     return spark
 
 
-def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder named by ``spark.checkpoint.dir``.
-
-    Jobs cut lineage and keep streaming state under this folder, which must
-    be visible to every executor (a distributed file system on a cluster).
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named by ``spark.checkpoint.dir``, which every executor can
+    read and write. Checkpoints and tables that jobs keep for themselves go
+    there. A session on one machine that has none gets a temporary folder; on
+    a cluster a missing setting is an error.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder")
-    return root.rstrip("/")
-
-
-def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
-    """Use the configured checkpoint folder, or set ``fallback`` when unset."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        spark.conf.set("spark.checkpoint.dir", fallback)
-        root = fallback
-    spark.sparkContext.setCheckpointDir(root)
+        if context.master.split("[")[0] != "local":
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder that all executors share")
+        root = tempfile.mkdtemp(prefix="stockweave-shared-")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(root)
     return root.rstrip("/")
