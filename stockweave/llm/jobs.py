@@ -3,15 +3,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockweave.llm.decontaminate import contamination_report
 from stockweave.llm.exact import exact_copies
 from stockweave.llm.mixing import mix_sources
+from stockweave.llm.quality import fit_quality
+from stockweave.llm.simhash import simhash_groups
 from stockweave.llm.text import sha256_hex
+from stockweave.llm.urls import judge_urls
 from stockweave.sources.tables import table
 
+QUALITY_THRESHOLD = 0.3
+SHINGLE_WORDS, SIMHASH_RADIUS = 4, 4
+URL_RULES = [("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"), ("block", "net/es/"), ("block", "net/fr/")]
+
+
+def held_out(doc_id: Column) -> Column:
+    """A fifth of the documents, never learned from."""
+    return F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0
+
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents hold ten-word passages of the benchmark, and of which items."""
@@ -29,3 +41,22 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every document in a mix that favours small sources."""
     mixed = mix_sources(table(spark, data_dir, "documents").select("doc_id", "source", "lang", "n_chars"))
     return mixed.select("row.doc_id", "source", "block", "slot", "place", "release", "due")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is of good quality."""
+    docs, labels = table(spark, data_dir, "documents"), table(spark, data_dir, "labels")
+    model = fit_quality(docs, labels.filter(~held_out(F.col("doc_id"))))
+    scored = docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), model.score(F.col("text")).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= QUALITY_THRESHOLD).cast("int"))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents whose SimHash fingerprints nearly agree."""
+    groups = simhash_groups(table(spark, data_dir, "documents"), SHINGLE_WORDS, SIMHASH_RADIUS)
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which pages may be used, by the url rules and the pages' aliases."""
+    return judge_urls(table(spark, data_dir, "pages"), URL_RULES)
