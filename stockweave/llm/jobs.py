@@ -3,6 +3,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,12 +14,14 @@ from stockweave.llm.mixing import mix_sources
 from stockweave.llm.quality import fit_quality
 from stockweave.llm.simhash import simhash_groups
 from stockweave.llm.text import sha256_hex
+from stockweave.llm.tokens import new_token_folder, read_index, write_tokens
 from stockweave.llm.urls import judge_urls
 from stockweave.sources.tables import table
 
 QUALITY_THRESHOLD = 0.3
 SHINGLE_WORDS, SIMHASH_RADIUS = 4, 4
 URL_RULES = [("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"), ("block", "net/es/"), ("block", "net/fr/")]
+VOCABULARY = "word_bpe_49k.json"
 
 
 def held_out(doc_id: Column) -> Column:
@@ -60,3 +64,11 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which pages may be used, by the url rules and the pages' aliases."""
     return judge_urls(table(spark, data_dir, "pages"), URL_RULES)
+
+
+def token_files(spark: SparkSession, data_dir: str, vocabulary_dir: str | None = None) -> DataFrame:
+    """Write all documents as coded token ids and read the files' index back.
+    The vocabulary's folder defaults to the environment's TOKENIZER_DIR."""
+    path = new_token_folder(spark)
+    write_tokens(table(spark, data_dir, "documents"), path, os.path.join(vocabulary_dir or os.environ["TOKENIZER_DIR"], VOCABULARY))
+    return read_index(spark, path)
