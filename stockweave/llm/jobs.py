@@ -8,8 +8,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockweave.llm.credentials import find_credentials
 from stockweave.llm.decontaminate import contamination_report
 from stockweave.llm.exact import exact_copies
+from stockweave.llm.lines import drop_repeated_lines
 from stockweave.llm.mixing import mix_sources
 from stockweave.llm.quality import fit_quality
 from stockweave.llm.simhash import simhash_groups
@@ -72,3 +74,19 @@ def token_files(spark: SparkSession, data_dir: str, vocabulary_dir: str | None =
     path = new_token_folder(spark)
     write_tokens(table(spark, data_dir, "documents"), path, os.path.join(vocabulary_dir or os.environ["TOKENIZER_DIR"], VOCABULARY))
     return read_index(spark, path)
+
+
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines to drop because five documents or more hold them."""
+    kept = drop_repeated_lines(table(spark, data_dir, "documents"), min_chars=40, min_docs=5)
+    return kept.select("doc_id", "n_lines", "n_dropped", sha256_hex(F.col("text")).alias("kept_sha256"))
+
+
+def credential_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the documents hold passwords, keys and tokens."""
+    found = find_credentials(table(spark, data_dir, "documents"))
+    count = lambda kind: F.size(F.filter("findings", lambda f: f["kind"] == kind)).cast("long")
+    listed = lambda spans: F.array_join(F.transform(spans, lambda f: F.concat_ws(":", f["kind"], f["start"], f["end"])), ",")
+    base = F.filter("findings", lambda f: f["kind"] != "learned")
+    return found.select("doc_id", count("assign").alias("n_assign"), count("access").alias("n_access"), count("hex").alias("n_hex"),
+                        sha256_hex(listed(base)).alias("base_sha256"), listed(F.col("findings")).alias("spans"))
