@@ -13,6 +13,7 @@ from stockweave.llm.decontaminate import contamination_report
 from stockweave.llm.exact import exact_copies
 from stockweave.llm.lines import drop_repeated_lines
 from stockweave.llm.mixing import mix_sources
+from stockweave.llm.passages import drop_repeated_passages
 from stockweave.llm.quality import fit_quality
 from stockweave.llm.simhash import simhash_groups
 from stockweave.llm.text import sha256_hex
@@ -90,3 +91,10 @@ def credential_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     base = F.filter("findings", lambda f: f["kind"] != "learned")
     return found.select("doc_id", count("assign").alias("n_assign"), count("access").alias("n_access"), count("hex").alias("n_hex"),
                         sha256_hex(listed(base)).alias("base_sha256"), listed(F.col("findings")).alias("spans"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes to drop because a string of 100 bytes around them occurs earlier."""
+    cut = drop_repeated_passages(table(spark, data_dir, "documents"), length=100)
+    return cut.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).cast("long").alias("n_removed"),
+                      F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
