@@ -6,6 +6,8 @@ code generation; none calls back into Python.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -25,11 +27,22 @@ def col_of(c: Column | str) -> Column:
 
 
 def parse_event_time(c: Column | str) -> Column:
-    """Event time from text: the fixed pattern first, then ISO-8601; null when
-    neither parses (e.g. 'n/a')."""
-    c = col_of(c)
-    return F.coalesce(F.try_to_timestamp(c, F.lit(EVENT_TIME_PATTERN)),
-                      F.try_to_timestamp(c))
+    """Event time from text: the fixed pattern or ISO-8601; null when neither
+    parses ('n/a') or the text lacks a full date ('12:30:45')."""
+    dated = F.when(col_of(c).rlike(r"^\s*\d{4}-\d{2}-\d{2}"), col_of(c))
+    return F.coalesce(F.try_to_timestamp(dated, F.lit(EVENT_TIME_PATTERN)), F.try_to_timestamp(dated))
+
+
+def utc_day_start(c: Column | dt.datetime) -> Column:
+    """Midnight UTC of a moment, whatever the time zone of Python or of the
+    session."""
+    moment = F.lit(c) if isinstance(c, dt.datetime) else c
+    return F.timestamp_seconds(F.floor(F.unix_seconds(moment) / 86_400) * 86_400)
+
+
+def utc_date(c: Column | dt.datetime) -> Column:
+    """The UTC date of a moment."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(utc_day_start(c)) / 86_400).cast("int"))
 
 
 def parse_iso_date(c: Column | str) -> Column:
@@ -72,14 +85,6 @@ def simple_cover_hours(on_hand: Column | str, units_sold: Column | str,
     return F.when(units_sold != 0, on_hand / (units_sold / F.lit(trading_hours)))
 
 
-
-
-
-
-
-
-
-
 def reverse_micros(c: Column | str) -> Column:
     """(2^63 - 1) - epoch microseconds, zero-padded to 19 digits, so that
     ascending key order is newest first."""
@@ -92,15 +97,6 @@ def salt_bucket(c: Column | str, buckets: int = 16) -> Column:
     return F.lower(F.format_string("%02x", F.pmod(F.crc32(col_of(c).cast("binary")), F.lit(buckets))))
 
 
-def cosine_distance(a: Column | str, b: Column | str) -> Column:
-    """1 - a.b / (|a| |b|) for two equal-length numeric arrays."""
-    a, b = col_of(a), col_of(b)
-    dot = F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda acc, v: acc + v)
-    na = F.sqrt(F.aggregate(a, F.lit(0.0), lambda acc, v: acc + v * v))
-    nb = F.sqrt(F.aggregate(b, F.lit(0.0), lambda acc, v: acc + v * v))
-    return F.lit(1.0) - dot / (na * nb)
-
-
 # ---------------------------------------------------------------- masks
 
 def mask_sha256(c: Column | str) -> Column:

@@ -216,26 +216,28 @@ def sliding_windows(txns: DataFrame, window_minutes: int = 60, slide_minutes: in
     """Per store, cashier and sliding window: checkouts, manual overrides
     and discount total.
 
-    Checkouts are first reduced per (store, cashier, slide step), so each
-    step's partial sums - not each checkout - are fanned out to the
-    ``window_minutes / slide_minutes`` windows containing it.
+    Checkouts are first reduced per (store, cashier, slide step). The only
+    shuffle after that brings each span of steps together with the steps just
+    after it, and the windows that start in the span are summed there.
     """
     if window_minutes % slide_minutes:
         raise ValueError("window length must be a multiple of the slide")
-    step_s = slide_minutes * 60
+    step_s, k = slide_minutes * 60, window_minutes // slide_minutes
+    keys = ["store_id", "cashier_id"]
     per_step = (distinct_checkouts(txns.filter(F.col("cashier_id").isNotNull()),
-                                   ["store_id", "cashier_id", "event_timestamp", "manual_discount_flag", "discount"])
-                .withColumn("_step", F.floor(F.unix_seconds("event_timestamp") / F.lit(step_s)).cast("long"))
-                .groupBy("store_id", "cashier_id", "_step")
-                .agg(F.count(F.lit(1)).alias("_n"),
-                     F.count_if(F.col("manual_discount_flag")).alias("_ovr"),
-                     F.sum(F.col("discount").cast("decimal(28,6)")).alias("_disc")))
-    k = window_minutes // slide_minutes
-    fan = per_step.withColumn("_start", F.explode(F.sequence(F.col("_step") - F.lit(k - 1), F.col("_step"))))
-    agg = (fan.groupBy("store_id", "cashier_id", "_start")
-              .agg(F.sum("_n").cast("long").alias("txn_count"),
-                   F.sum("_ovr").cast("long").alias("override_count"),
-                   F.sum("_disc").cast("double").alias("discount_total")))
+                                   [*keys, "event_timestamp", "manual_discount_flag", "discount"])
+                .withColumn("step", F.floor(F.unix_seconds("event_timestamp") / F.lit(step_s)).cast("long"))
+                .groupBy(*keys, "step")
+                .agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("manual_discount_flag")).alias("overrides"),
+                     F.sum(F.col("discount").cast("decimal(28,6)")).alias("discounts")))
+    # Windows of step s start at s - k + 1 .. s, so in its own span of k steps or the one before.
+    span = F.floor(F.col("step") / F.lit(k))
+    placed = per_step.withColumn("span", F.explode(F.array(span - 1, span)))
+    first, last = F.greatest(F.col("step") - (k - 1), F.col("span") * k), F.least("step", F.col("span") * k + (k - 1))
+    agg = (placed.repartition(*keys, "span").withColumn("_start", F.explode(F.when(first <= last, F.sequence(first, last))))
+                 .groupBy(*keys, "span", "_start")
+                 .agg(F.sum("n").cast("long").alias("txn_count"), F.sum("overrides").cast("long").alias("override_count"),
+                      F.sum("discounts").cast("double").alias("discount_total")))
     start = F.timestamp_seconds(F.col("_start") * F.lit(step_s))
     return agg.select(
         "store_id", "cashier_id", start.alias("window_start"),

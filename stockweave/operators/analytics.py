@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockweave.functions.columns import (
-    STATUS_CRITICAL, STATUS_MONITOR, STATUS_NORMAL, net_revenue, simple_cover_hours, total_on_hand,
+    STATUS_CRITICAL, STATUS_MONITOR, STATUS_NORMAL, net_revenue, simple_cover_hours, total_on_hand, utc_day_start,
 )
 from stockweave.functions.columns import shelf_stock_ratio as shelf_stock_ratio_pct
 from stockweave.operators.common import distinct_by_key, latest_per_key
@@ -168,9 +168,8 @@ def store_snapshot(txns: DataFrame, stock: DataFrame, store_id: str, item_id: st
     """Exactly one row: a store's gross revenue so far on the day of
     ``as_of`` beside one item's shelf and backroom counts."""
     spark = txns.sparkSession
-    day_start = dt.datetime.combine(as_of.date(), dt.time())
     rev = (distinct_checkouts(txns.filter((F.col("store_id") == F.lit(store_id))
-                                          & (F.col("event_timestamp") >= F.lit(day_start))
+                                          & (F.col("event_timestamp") >= utc_day_start(as_of))
                                           & (F.col("event_timestamp") <= F.lit(as_of))), ["total"])
            .agg(F.coalesce(cents_sum(F.col("total")), F.lit(0.0)).alias("gross_revenue_usd")))
     st = (latest_per_key(stock.filter((F.col("store_id") == F.lit(store_id))

@@ -1,23 +1,10 @@
-"""Helpers shared by the operators: size-checked broadcasts and dedup."""
+"""Helpers shared by the operators: one row per key."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest number of rows a side may have to be hinted for broadcast.
-DEFAULT_BROADCAST_ROWS = 200_000
-
-
-def small_side(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Hint ``df`` for broadcast only after checking it has at most
-    ``max_rows`` rows; otherwise return it unhinted so the planner (and AQE at
-    run time) picks a shuffle join. The check reads at most ``max_rows + 1``
-    rows."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def distinct_by_key(df: DataFrame, key: str | list[str]) -> DataFrame:
     """One row per key for tables whose rows equal in the key are copies
     (replays): a hash aggregate on the key with map-side combine."""

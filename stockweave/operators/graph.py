@@ -11,10 +11,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockweave.operators.common import small_side
 from stockweave.operators.inventory import store_dimension
 
 
@@ -169,7 +169,7 @@ def co_exposure(sales: DataFrame, lots: DataFrame, suppliers: DataFrame, shopper
     """
     known = shoppers.select(F.col("customer_id").alias("_cust"))
     risky = suppliers.filter(F.col("risk_score") >= F.lit(risk)).select("supplier_id")
-    lot_sup = lots.select("batch_id", "supplier_id").join(small_side(risky), "supplier_id", "inner")
+    lot_sup = lots.select("batch_id", "supplier_id").join(risky, "supplier_id", "inner")
     e1 = (sales.filter(F.col("target_customer_id") == F.lit(customer_id))
                .join(known, F.col("target_customer_id") == F.col("_cust"), "left_semi")
                .join(lot_sup, "batch_id", "inner")
@@ -179,7 +179,7 @@ def co_exposure(sales: DataFrame, lots: DataFrame, suppliers: DataFrame, shopper
                .join(lot_sup, "batch_id", "inner")
                .select(F.col("edge_id").alias("e2_edge_id"), "supplier_id", F.col("batch_id").alias("b2_batch_id"),
                        F.col("target_customer_id").alias("other_customer_id")))
-    return (e2.join(small_side(e1), "supplier_id", "inner")
+    return (e2.join(e1, "supplier_id", "inner")
               .select("e1_edge_id", "e2_edge_id", "supplier_id", "b1_batch_id", "b2_batch_id", "other_customer_id"))
 
 
@@ -221,7 +221,7 @@ def recall_360(graph: PropertyGraph) -> DataFrame:
     m = match(graph, "Supplier", "s", [Step("PRODUCED", "b", edge_alias="p"),
                                        Step("SOLD_TO", "c", edge_alias="e")])
     dim = store_dimension(graph.nodes["Store"].df)
-    out = m.join(small_side(dim), _c("e", "store_id") == F.col("store_id"), "left")
+    out = m.join(dim, _c("e", "store_id") == F.col("store_id"), "left")
     return out.select(_c("e", "edge_id").alias("edge_id"), _c("b", "batch_id").alias("batch_id"),
                       _c("s", "supplier_id").alias("supplier_id"), _c("s", "risk_score").alias("risk_score"),
                       risk_class(_c("s", "risk_score")).alias("risk_class"),
@@ -242,7 +242,7 @@ def quarantine_lots(view: DataFrame) -> DataFrame:
 def intercept_recalled(sales: DataFrame, quarantine: DataFrame) -> DataFrame:
     """Each sale with ``intercepted`` when its lot is quarantined. Works on a
     streaming ``sales`` with a static quarantine list."""
-    q = small_side(quarantine.select("batch_id").distinct().withColumn("_q", F.lit(True)))
+    q = quarantine.select("batch_id").distinct().withColumn("_q", F.lit(True))
     return (sales.join(q, "batch_id", "left")
                  .select("edge_id", "serial_number", "batch_id",
                          F.coalesce(F.col("_q"), F.lit(False)).alias("intercepted")))
@@ -283,43 +283,32 @@ def lot_paths(shipments: DataFrame, min_hops: int = 1, max_hops: int = 3) -> Dat
                       "end_store_id")
 
 
-def _cut_lineage(df: DataFrame) -> DataFrame:
-    """Cut a growing plan with a reliable checkpoint when a shared checkpoint
-    folder is configured; otherwise keep the plan as it is."""
-    sc = df.sparkSession.sparkContext
-    if sc.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    return df
+def _fewest_hops(lot: pd.DataFrame) -> pd.DataFrame:
+    """Breadth-first search over one lot's moves; ``src`` is null for its
+    shipments from the distribution centre."""
+    moves: dict = {}
+    for src, dst in zip(lot["src"], lot["dst"]):
+        moves.setdefault(None if pd.isna(src) else src, []).append(dst)
+    hops, level, n = {}, moves.get(None, []), 0
+    while level:
+        n, fresh = n + 1, [s for s in dict.fromkeys(level) if s not in hops]
+        hops.update(dict.fromkeys(fresh, n))
+        level = [d for s in fresh for d in moves.get(s, [])]
+    return pd.DataFrame([(lot["batch_id"].iloc[0], *reached) for reached in hops.items()],
+                        columns=["batch_id", "store_id", "min_hops"], dtype=object)
 
 
-def lot_reach(shipments: DataFrame, checkpoint_every: int = 4, max_rounds: int = 10_000) -> DataFrame:
+def lot_reach(shipments: DataFrame) -> DataFrame:
     """Every (lot, store) reachable through a first shipment and any number
-    of transfers, with the fewest hops: breadth-first expansion of a frontier,
-    each round one join of the new pairs with the transfers and an anti-join
-    against pairs already reached. Stops when a round adds nothing, so cycles
-    end the search. Lineage is cut every few rounds."""
+    of transfers, with the fewest hops.
+
+    Paths never leave a lot, and its distinct moves are bounded by the pairs of
+    stores, so one shuffle by lot brings together all that a search needs,
+    however deep it goes; repeated moves are dropped before it."""
     first, transfers = _shipment_edges(shipments)
-    t = transfers.select("batch_id", "src", "dst").distinct()
-    reached = (first.groupBy("batch_id", "store_id").agg(F.lit(1).alias("min_hops")))
-    reached = _cut_lineage(reached)
-    frontier = reached.select("batch_id", "store_id")
-    hop = 1
-    while hop < max_rounds:
-        hop += 1
-        nxt = (frontier.join(t, (frontier["batch_id"] == t["batch_id"]) & (frontier["store_id"] == t["src"]))
-                       .select(frontier["batch_id"], F.col("dst").alias("store_id")).distinct()
-                       .join(reached, ["batch_id", "store_id"], "left_anti"))
-        nxt = nxt.cache()
-        if nxt.isEmpty():
-            nxt.unpersist()
-            break
-        reached = reached.unionByName(nxt.withColumn("min_hops", F.lit(hop)))
-        if hop % checkpoint_every == 0:
-            reached = _cut_lineage(reached)
-        if frontier.is_cached:
-            frontier.unpersist()
-        frontier = nxt
-    return reached.select("batch_id", "store_id", F.col("min_hops").cast("int").alias("min_hops"))
+    moves = (first.select("batch_id", F.lit(None).cast("string").alias("src"), F.col("store_id").alias("dst"))
+                  .unionAll(transfers.select("batch_id", "src", "dst")).filter("batch_id IS NOT NULL AND dst IS NOT NULL").distinct())
+    return moves.groupBy("batch_id").applyInPandas(_fewest_hops, "batch_id string, store_id string, min_hops int")
 
 
 def disruption_radius(supplier_id: str, lots: DataFrame, shipments: DataFrame, stock: DataFrame,

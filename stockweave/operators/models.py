@@ -91,11 +91,11 @@ def grouped_cv_auc(df: DataFrame, cols: list[str], group_col: str, folds: int =
     aucs = []
     for k in range(folds):
         train, test = d.filter(F.col("_fold") != k), d.filter(F.col("_fold") == k)
-        if test.limit(1).count() == 0 or test.select("label").distinct().count() < 2:
-            continue
+        if test.select("label").distinct().count() < 2:
+            raise ValueError(f"fold {k} has rows of one label only; use fewer folds or more data")
         m = fit(train, cols)
         aucs.append(ev.evaluate(score(m, test, cols).withColumn("label", F.col("label").cast("double"))))
-    return CrossValidation(sum(aucs) / len(aucs) if aucs else float("nan"), aucs)
+    return CrossValidation(sum(aucs) / len(aucs), aucs)
 
 
 def save_model(model: PipelineModel, path: str, cols: list[str]) -> None:

@@ -44,8 +44,9 @@ def _as_text(c: Column, dtype: T.DataType) -> Column:
     if isinstance(dtype, T.DateType):
         return F.date_format(c, "yyyy-MM-dd")
     if isinstance(dtype, (T.DoubleType, T.FloatType)):
-        s = F.regexp_replace(c.try_cast("decimal(38,10)").cast("string"), r"(\.[0-9]*?[0-9])0+$", "$1")
-        return F.coalesce(s, c.cast("string"))
+        # Every digit that tells the number from its neighbours, without an exponent.
+        s = F.regexp_replace(c.try_cast("decimal(38,18)").cast("string"), r"(\.[0-9]*?[0-9])0+$", "$1")
+        return F.when(s.cast("double") == c, s).otherwise(c.cast("string"))
     if isinstance(dtype, T.BooleanType):
         return F.when(c, F.lit("true")).when(~c, F.lit("false"))
     return c.cast("string")

@@ -125,23 +125,15 @@ def abuse_candidate_windows(spark: SparkSession, data_dir: str) -> DataFrame:
         "store_id", "cashier_id", "window_start", "override_count", "discount_total")
 
 
-def scratch_root(spark: SparkSession) -> str:
-    """A shared folder for tables a job writes and reads back: the
-    configured checkpoint folder, else the SQL warehouse folder."""
-    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.conf.get("spark.sql.warehouse.dir")
-    return root.rstrip("/")
-
-
 def partitioned_alert_write(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Write the alert table in daily partitions clustered by alert type and
     store (overwriting only the days written) and read it back; a filter on
     ``alert_date`` then prunes to the matching folders."""
     import uuid
 
+    from stockweave.session import shared_folder
     from stockweave.sources.sinks import write_partitioned
-    target = target or f"{scratch_root(spark)}/stockweave/partitioned_alerts/{uuid.uuid4().hex}"
+    target = target or f"{shared_folder(spark)}/partitioned_alerts/{uuid.uuid4().hex}"
     alerts = consolidated_alerts(spark, data_dir).withColumn("alert_date", F.to_date("alert_ts"))
     write_partitioned(alerts, target, "alert_date", ["alert_type", "store_id"])
     return spark.read.parquet(target).select("alert_id", "alert_type", "store_id", "alert_ts", "alert_date")

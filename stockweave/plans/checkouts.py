@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from stockweave.operators import analytics as A
 from stockweave.plans.common import busiest, latest_date, latest_timestamp, load
+from stockweave.functions.columns import utc_date
 from stockweave.sources.sinks import apply_retention
 from stockweave.sources.tables import bounded_scan
 
@@ -115,7 +116,7 @@ def checkout_retention_split(spark: SparkSession, data_dir: str, as_of: dt.date
     ``as_of - days`` (default ``as_of``: the newest event date)."""
     txns = _txn(spark, data_dir)
     if as_of is None:
-        as_of = default_as_of(txns).date()
+        as_of = txns.agg(F.max(utc_date(F.col("event_timestamp")))).first()[0]
     return apply_retention(txns, "event_timestamp", days, as_of).select(
         "transaction_id", "event_timestamp", "expired")
 

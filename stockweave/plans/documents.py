@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockweave.operators import documents as D
-from stockweave.operators.common import small_side
 from stockweave.operators import vectors as VX
 from stockweave.operators.telemetry import event_view
 from stockweave.plans.common import load
@@ -112,7 +111,6 @@ def _chunk_index(spark, data_dir, category: str | None = None):
     if category is not None:
         cats = _products(spark, data_dir).filter(F.col("category") == F.lit(category)).select("product_id")
         ch = ch.join(cats, "product_id", "left_semi")
-    ch = ch.withColumn("chunk_id", F.xxhash64("product_id", "chunk_index"))
     return D.embed(ch, "chunk_content")
 
 
@@ -132,10 +130,9 @@ def semantic_text_search(spark: SparkSession, data_dir: str, question: str = DEF
     distance; optionally only products of one category."""
     idx = _chunk_index(spark, data_dir, category)
     q = D.embed(spark.createDataFrame([(0, question)], "query_id long, text string"), "text")
-    hits = D.search(idx, "chunk_id", q, "query_id", k=k)
+    hits = VX.nearest_rows(idx, "embedding", ["product_id", "chunk_index", "chunk_content"], q, "query_id", "embedding", k=k)
     meta = _products(spark, data_dir).select("product_id", "product_name", "brand", "category")
-    return (hits.join(idx.select("chunk_id", "product_id", "chunk_index", "chunk_content"), "chunk_id")
-                .join(meta, "product_id")
+    return (hits.join(meta, "product_id")
                 .select("rank", "product_id", "chunk_index", "distance", "product_name", "brand", "category",
                         "chunk_content")
                 .orderBy("distance", "rank"))
@@ -145,16 +142,18 @@ def stitch_chunk_context(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.stitch_context(warranty_chunks(spark, data_dir), "product_id")
 
 
-def guarded_search(spark: SparkSession, data_dir: str, threshold: float = 0.70, k: int = 3) -> DataFrame:
+def guarded_search(spark: SparkSession, data_dir: str, threshold: float = 0.70) -> DataFrame:
     """Answer each benchmark question with warranty chunks of similarity at
     least ``threshold``; chunks of a product named by its id in the question
     score 0.95; a question with neither gets one refusal row."""
-    idx = _chunk_index(spark, data_dir)
     qs = load(spark, data_dir, "benchmark").select(F.col("item_id").alias("query_id"), "text")
-    hits = D.search(idx, "chunk_id", D.embed(qs, "text"), "query_id", k=k)
-    sem = (hits.withColumn("score", F.lit(1.0) - F.col("distance")).filter(F.col("score") >= F.lit(threshold))
-               .join(idx.select("chunk_id", "product_id", "chunk_index"), "chunk_id")
-               .select("query_id", "product_id", "chunk_index", "score", F.lit("semantic").alias("answer_type")))
+    return answer_questions(_chunk_index(spark, data_dir), qs, threshold)
+
+
+def answer_questions(idx: DataFrame, qs: DataFrame, threshold: float = 0.70) -> DataFrame:
+    """Answers to questions (query_id, text) from embedded chunks."""
+    sem = (VX.nearest_rows(idx, "embedding", ["product_id", "chunk_index"], D.embed(qs, "text"), "query_id", "embedding", min_similarity=threshold)
+             .select("query_id", "product_id", "chunk_index", (F.lit(1.0) - F.col("distance")).alias("score"), F.lit("semantic").alias("answer_type")))
     named = (qs.select("query_id", F.explode(F.regexp_extract_all("text", F.lit(r"(prod_\d{6})"), 1)).alias("product_id"))
                .distinct())
     kw = (named.join(idx.select("product_id", "chunk_index"), "product_id")
@@ -188,18 +187,15 @@ def product_category_classify(spark: SparkSession, data_dir: str, categories: li
     cats = p.select("category").distinct()
     if categories is not None:
         cats = cats.filter(F.col("category").isin(*categories))
-    cats = small_side(cats.withColumn("cat_id", F.dense_rank().over(Window.orderBy("category")).cast("long")))
+    cats = cats.withColumn("cat_id", F.dense_rank().over(Window.orderBy("category")).cast("long"))
     cells = (docs.join(cats, "category")
                  .select("cat_id", F.posexplode("embedding").alias("pos", "x"))
                  .groupBy("cat_id", "pos").agg(F.avg("x").alias("x")))
     centroids = (cells.groupBy("cat_id").agg(F.array_sort(F.collect_list(F.struct("pos", "x"))).alias("_c"))
                       .select("cat_id", F.transform("_c", lambda e: e["x"]).alias("embedding")))
-    q = docs.withColumn("doc_id", F.xxhash64("product_id"))
-    hits = D.search(centroids, "cat_id", q, "doc_id", k=1)
-    return (hits.join(q.select("doc_id", "product_id", F.col("category").alias("actual_category")), "doc_id")
-                .join(cats, "cat_id")
-                .select("product_id", "category", (F.lit(1.0) - F.col("distance")).alias("similarity"),
-                        "actual_category"))
+    found = VX.assign_nearest(docs, "embedding", ["product_id", "category"], centroids, "cat_id", "embedding")
+    return (found.withColumnRenamed("category", "actual_category").join(cats, "cat_id")
+                 .select("product_id", "category", (F.lit(1.0) - F.col("distance")).alias("similarity"), "actual_category"))
 
 
 def incident_prompt_assembly(spark: SparkSession, data_dir: str) -> DataFrame:

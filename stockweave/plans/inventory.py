@@ -132,7 +132,6 @@ def run_nightly_job(spark: SparkSession, data_dir: str, target: str | None, star
         summary.persist()
         summary.count()
         pos.unpersist()
-        inputs.release()
         return NightlyResult(expected, None, None, None, summary)
 
     def read_ledger(path: str) -> DataFrame:
@@ -147,7 +146,6 @@ def run_nightly_job(spark: SparkSession, data_dir: str, target: str | None, star
     out = ledger.repartition("business_date", "store_id").sortWithinPartitions("store_id", "item_id")
     write_table(out, target, mode="overwrite", partition_by=["business_date"], validate=staged_ok)
     pos.unpersist()
-    inputs.release()
     published = read_ledger(target)
     gate = row_count_gate(published, expected).first()
     summary = inv_ops.status_summary(published)

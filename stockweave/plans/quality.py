@@ -31,7 +31,7 @@ def run_parity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     pos = _inputs(spark, data_dir).positions
     closed = inv_ops.ledger_from_positions(pos, curve)
     slots = inv_ops.shape_demand(inv_ops.expand_slots(pos, curve), curve)
-    windowed = inv_ops.ledger_from_curve(inv_ops.depletion_curve(slots, curve, method="window"), curve)
+    windowed = inv_ops.ledger_from_curve(pos, inv_ops.depletion_curve(slots, curve, method="window"), curve)
     measures = ["positions", "revenue_usd", "avg_cover_hours"]
     rep = Q.parity_report(inv_ops.status_summary(closed), inv_ops.status_summary(windowed),
                           ["reconciliation_status"], measures)
@@ -43,5 +43,5 @@ def table_profile_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     shopper and product tables."""
     profs = {"pos_txn": Q.profile(load(spark, data_dir, "pos_txn"), exclude=("items",)),
              "shoppers": Q.profile(load(spark, data_dir, "shoppers")),
-             "products": Q.profile(load(spark, data_dir, "products"), exclude=("warranty_text",))}
+             "products": Q.profile(load(spark, data_dir, "products"))}
     return Q.profile_summary(profs)

@@ -18,7 +18,9 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from stockweave.operators import alerts as R
 from stockweave.operators import graph as G
+from stockweave.functions.columns import utc_date
 from stockweave.operators import ingest as I
+from stockweave.sources.sinks import path_exists
 
 
 # ---------------------------------------------------------------- sources
@@ -59,35 +61,32 @@ def _trigger(writer, available_now: bool, processing_time: str | None):
 
 def start_bronze_landing(spark: SparkSession, source: str, target: str, checkpoint: str,
                          available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
-    """Land raw messages unchanged, partitioned by ingest day."""
+    """Land raw messages unchanged in folders by ingest day and batch. A batch
+    that runs again after a failure replaces its own folders."""
     df = I.land_bronze(read_appends(spark, source, I.BRONZE_SCHEMA))
-    w = (df.writeStream.format("parquet").option("path", target).option("checkpointLocation", checkpoint)
-           .partitionBy("ingest_day").outputMode("append"))
+
+    def sink(batch: DataFrame, batch_id: int):
+        (batch.withColumn("batch", F.lit(batch_id)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+              .partitionBy("ingest_day", "batch").parquet(target))
+    w = df.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
     return _trigger(w, available_now, processing_time).start()
 
 
-def expire_bronze_partitions(spark: SparkSession, target: str, as_of: dt.date, days: int = 90) -> list[str]:
-    """Delete ingest-day partitions older than ``days`` before ``as_of``
-    from a landing folder this library wrote; returns the removed folders."""
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(target)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    cutoff = as_of - dt.timedelta(days=days)
-    removed = []
-    if not fs.exists(root):
-        return removed
-    for st in fs.listStatus(root):
-        name = st.getPath().getName()
-        if st.isDirectory() and name.startswith("ingest_day="):
-            value = name.split("=", 1)[1]
-            try:
-                day = dt.date.fromisoformat(value)
-            except ValueError:
-                continue
-            if day < cutoff:
-                fs.delete(st.getPath(), True)
-                removed.append(str(st.getPath()))
-    return removed
+def read_bronze(spark: SparkSession, target: str, as_of: dt.date | None = None, days: int = 90) -> DataFrame:
+    """The landed messages; with ``as_of``, only those that are not past their
+    ``days`` of retention. The date decides on whole folders, so expired ones
+    are not read. Messages without an ingest time never expire."""
+    landed = spark.read.parquet(target).drop("batch")
+    if as_of is None:
+        return landed
+    return landed.filter(F.col("ingest_day").isNull() | (F.col("ingest_day") >= F.lit(as_of - dt.timedelta(days=days))))
+
+
+def expired_bronze_days(spark: SparkSession, target: str, as_of: dt.date, days: int = 90) -> list[dt.date]:
+    """Ingest days past retention, whose folders the storage may drop; reading
+    the table does not depend on them."""
+    old = spark.read.parquet(target).filter(F.col("ingest_day") < F.lit(as_of - dt.timedelta(days=days)))
+    return [r[0] for r in old.select("ingest_day").distinct().orderBy("ingest_day").collect()]
 
 
 def start_checkout_conform(spark: SparkSession, source: str, silver: str, gold: str, checkpoint: str,
@@ -134,10 +133,23 @@ def start_feed_validation(spark: SparkSession, source: str, silver: str, dead_le
 def start_replay_dedup(spark: SparkSession, source: str, target: str, checkpoint: str, delay: str = "10 minutes",
                        available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
     """Gold checkouts without replays, keeping every column of the first
-    arrival of each (store, transaction)."""
-    df = I.drop_replays(read_appends(spark, source), delay=delay)
-    w = df.writeStream.format("parquet").option("path", target).option("checkpointLocation", checkpoint) \
-        .outputMode("append")
+    arrival of each (store, transaction).
+
+    Replays within ``delay`` are dropped by the stream's state. Later ones meet
+    the checkouts already written for their event day, so no replay is too late
+    and the state stays small."""
+    keys = ["store_id", "transaction_id"]
+    day = F.coalesce(utc_date(F.col("event_timestamp")), F.lit(dt.date(1970, 1, 1)))
+    df = I.drop_replays(read_appends(spark, source), delay=delay).withColumn("event_day", day)
+
+    def sink(batch: DataFrame, batch_id: int):
+        if path_exists(spark, target):
+            known = spark.read.parquet(target).filter(F.col("batch") < batch_id).select("event_day", *keys)
+            same = [F.col(f"new.{c}").eqNullSafe(F.col(f"known.{c}")) for c in ["event_day", *keys]]
+            batch = batch.alias("new").join(known.alias("known"), same, "left_anti")
+        (batch.withColumn("batch", F.lit(batch_id)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+              .partitionBy("event_day", "batch").parquet(target))
+    w = df.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
     return _trigger(w, available_now, processing_time).start()
 
 
@@ -259,15 +271,17 @@ def sliding_window_stream(txns: DataFrame, delay: str = "6 minutes", window: str
     """Sliding cashier windows on a stream with an event-time watermark
     (clock skew plus allowed lateness). In update mode each trigger emits the
     windows that changed - early results - and a late row within the delay
-    updates its windows again; rows later than the watermark are dropped."""
+    updates its windows again; rows later than the watermark are dropped.
+
+    A window holds the set of its checkouts, so a replay changes nothing."""
     w = F.window("event_timestamp", window, slide)
     return (txns.filter(F.col("cashier_id").isNotNull()).withWatermark("event_timestamp", delay)
                 .groupBy("store_id", "cashier_id", w.alias("w"))
-                .agg(F.count(F.lit(1)).alias("txn_count"),
-                     F.count_if(F.col("manual_discount_flag")).alias("override_count"),
-                     F.sum("discount").alias("discount_total"))
-                .select("store_id", "cashier_id", F.col("w.start").alias("window_start"),
-                        F.col("w.end").alias("window_end"), "txn_count", "override_count", "discount_total"))
+                .agg(F.collect_set(F.struct("transaction_id", "manual_discount_flag", "discount")).alias("checkouts"))
+                .select("store_id", "cashier_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                        F.size("checkouts").cast("long").alias("txn_count"),
+                        F.size(F.filter("checkouts", lambda c: c["manual_discount_flag"])).cast("long").alias("override_count"),
+                        F.aggregate("checkouts", F.lit(0.0), lambda total, c: total + F.coalesce(c["discount"], F.lit(0.0))).alias("discount_total")))
 
 
 def start_late_tolerant_windows(spark: SparkSession, source: str, target: str, checkpoint: str,
@@ -309,10 +323,8 @@ def start_available_to_promise(spark: SparkSession, checkout_source: str, shipme
     kept as streaming aggregate state (update mode); each trigger's changed
     totals are written under its batch id and joined to the nightly on-hand
     on read by :func:`live_available_to_promise`."""
-    day_start = dt.datetime.combine(day, dt.time())
-    day_end = day_start + dt.timedelta(days=1)
     txns = I.drop_replays(read_appends(spark, checkout_source), ("transaction_id",))
-    sales = (txns.filter((F.col("event_timestamp") >= F.lit(day_start)) & (F.col("event_timestamp") < F.lit(day_end)))
+    sales = (txns.filter(utc_date(F.col("event_timestamp")) == F.lit(day))
                  .select("store_id", F.explode("items").alias("ln"))
                  .select("store_id", F.col("ln.item_id").alias("item_id"),
                          F.lit(0).cast("long").alias("receipts"), F.col("ln.quantity").cast("long").alias("sold")))
@@ -382,10 +394,8 @@ def start_embedding_refresh(spark: SparkSession, source: str, key: str, text_col
     from stockweave.operators.documents import refresh_embeddings
 
     def sink(batch: DataFrame, batch_id: int):
-        try:
-            existing = current_embeddings(spark, store, key)
-        except Exception:  # no stored vectors yet
-            existing = None
+        # A batch that runs again must not meet its own earlier output.
+        existing = current_embeddings(spark, store, key, before=batch_id) if path_exists(spark, store) else None
         latest = batch.dropDuplicates([key, text_col])
         fresh = refresh_embeddings(latest, existing, key, text_col).filter("refreshed")
         fresh.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(f"{store}/batch={batch_id}")
@@ -393,7 +403,10 @@ def start_embedding_refresh(spark: SparkSession, source: str, key: str, text_col
     return _trigger(w, available_now, processing_time).start()
 
 
-def current_embeddings(spark: SparkSession, store: str, key: str) -> DataFrame:
+def current_embeddings(spark: SparkSession, store: str, key: str, before: int | None = None) -> DataFrame:
+    """The newest vector of each key, optionally only from batches ``before`` one."""
     df = spark.read.parquet(store)
+    if before is not None:
+        df = df.filter(F.col("batch_id") < before)
     best = df.groupBy(key).agg(F.max_by(F.struct(*[c for c in df.columns if c != key]), "batch_id").alias("_b"))
     return best.select(key, "_b.*").drop("batch")

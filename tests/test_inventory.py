@@ -101,7 +101,7 @@ def test_closed_form_matches_running_window(spark, stock_units, horizon):
         .withColumn("shelf_qty", F.lit(0)).withColumn("backroom_qty", F.lit(0)) \
         .withColumn("intraday_gross_revenue_usd", F.lit(0.0))
     slots = I.shape_demand(I.expand_slots(pos, curve), curve)
-    windowed = I.ledger_from_curve(I.depletion_curve(slots, curve, method="window"), curve)
+    windowed = I.ledger_from_curve(pos, I.depletion_curve(slots, curve, method="window"), curve)
     got = {r["store_id"]: r["est_cover_hours_remaining"] for r in windowed.collect()}
     for k, (_, cover, _) in closed.items():
         assert got[k] == cover or (got[k] is not None and cover is not None and math.isclose(got[k], cover))

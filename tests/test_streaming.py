@@ -43,11 +43,15 @@ def test_bronze_landing_restart(spark, small, scratch):
     spark.createDataFrame([], I.BRONZE_SCHEMA).write.parquet(src)
     _stage(spark, [p for p in parts[:1]], src, 1)
     J.start_bronze_landing(spark, src, out, ck).awaitTermination()
-    first = spark.read.parquet(out).count()
+    first = J.read_bronze(spark, out).count()
     _stage(spark, parts[1:], src, 1)
     J.start_bronze_landing(spark, src, out, ck).awaitTermination()
-    landed = spark.read.parquet(out)
+    landed = J.read_bronze(spark, out)
     assert 0 < first < landed.count() == bronze.count()
+    newest = landed.agg(F.max("ingest_day")).first()[0]
+    kept, gone = J.read_bronze(spark, out, newest, days=3), J.expired_bronze_days(spark, out, newest, days=3)
+    assert gone and max(gone) < newest - dt.timedelta(days=3)
+    assert kept.count() + landed.filter(F.col("ingest_day").isin(gone)).count() == landed.count()
     _same_rows(landed.drop("ingest_day"), spark.read.parquet(src).drop("_o"))
 
 
