@@ -311,6 +311,26 @@ def lot_reach(shipments: DataFrame) -> DataFrame:
     return moves.groupBy("batch_id").applyInPandas(_fewest_hops, "batch_id string, store_id string, min_hops int")
 
 
+def recall_pull_list(lots: DataFrame, shipments: DataFrame, sales: DataFrame) -> DataFrame:
+    """Units of each recalled lot that every store still holds: received less
+    sent on and sold. Sales recorded again share a serial number and count
+    once. ``missing_units`` left a store without a recorded receipt."""
+    recalled = lots.filter((F.col("qa_inspection_status") == "FLAGGED_HARMFUL_MATERIAL") | F.col("recall_status").contains("RECALL"))
+    units, none = F.col("quantity_shipped"), F.lit(0).cast("long")
+    moves = (shipments.select(F.col("source_batch_id").alias("batch_id"), F.explode(F.array(
+                 F.struct(F.col("target_store_id").alias("store_id"), units.alias("received"), none.alias("sent"), none.alias("sold")),
+                 F.struct(F.col("source_store_id").alias("store_id"), none.alias("received"), units.alias("sent"), none.alias("sold")))).alias("m"))
+             .select("batch_id", "m.*"))
+    sold = sales.select("batch_id", "store_id", "serial_number").distinct().select(
+        "batch_id", "store_id", none.alias("received"), none.alias("sent"), F.when(F.col("serial_number").isNotNull(), 1).otherwise(0).cast("long").alias("sold"))
+    held = (moves.unionAll(sold).filter("store_id IS NOT NULL").groupBy("batch_id", "store_id")
+                 .agg(*[F.coalesce(F.sum(c), none).alias(f"{c}_units") for c in ("received", "sent", "sold")]))
+    left = F.col("received_units") - F.col("sent_units") - F.col("sold_units")
+    return (held.join(recalled.select("batch_id", "item_id", "item_name"), "batch_id")
+                .select("batch_id", "store_id", "item_id", "item_name", "received_units", "sent_units", "sold_units",
+                        F.greatest(left, none).alias("units_to_pull"), F.greatest(-left, none).alias("missing_units")))
+
+
 def disruption_radius(supplier_id: str, lots: DataFrame, shipments: DataFrame, stock: DataFrame,
                       txns: DataFrame, days: float = 2.0) -> DataFrame:
     """Stores served by a supplier's lots that hold under ``days`` of stock

@@ -110,3 +110,8 @@ def active_recall_dispatch(spark: SparkSession, data_dir: str, batch_id: str | N
                    .groupBy("batch_id").count().orderBy(F.col("count").desc(), "batch_id").first())
         batch_id = None if row is None else row["batch_id"]
     return G.active_recalls(view, batch_id)
+
+
+def recall_pull_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units of recalled lots to take off each store's shelves."""
+    return G.recall_pull_list(load(spark, data_dir, "batch_lots"), load(spark, data_dir, "lot_shipments"), load(spark, data_dir, "lot_sales"))

@@ -74,6 +74,11 @@ def daily_sku_units(spark: SparkSession, data_dir: str) -> DataFrame:
     return inv_ops.daily_sku_units(inv_ops.transaction_lines(txn))
 
 
+def revenue_restatements(spark: SparkSession, data_dir: str, run_hour: int = 22) -> DataFrame:
+    """Store revenue as each evening's run saw it, beside today's figures."""
+    return inv_ops.revenue_restatements(load(spark, data_dir, "pos_bronze"), run_hour)
+
+
 def stores_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per store with its chosen name and city."""
     return inv_ops.store_dimension(load(spark, data_dir, "stores"))

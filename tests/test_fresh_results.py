@@ -95,3 +95,17 @@ def test_times_need_a_date_and_baskets_an_array(spark):
                                  "transaction_id string, store_id string, event_timestamp string, business_date string, total_amount_usd double, items string")
     found = {r.transaction_id: (r.event_ts is not None, len(r.lines)) for r in inventory.inv_ops.conform_transactions(feed).collect()}
     assert found == {"t0": (False, 0), "t1": (True, 1), "t2": (True, 0)}
+
+
+def test_restatements_equal_a_run_on_each_evening(spark, small):
+    feed = spark.read.parquet(f"{small}/pos_bronze.parquet")
+    got = inventory.revenue_restatements(spark, small).persist()
+    for day in (dt.date(2026, 8, 25), dt.date(2026, 9, 3), dt.date(2026, 9, 12)):
+        seen = feed.filter(F.col("_ingested_at").isNull() | (F.col("_ingested_at") < F.lit(f"{day} 22:00:00").cast("timestamp")))
+        run = inventory.inv_ops.daily_store_revenue(inventory.inv_ops.conform_transactions(seen)).filter(F.col("business_date") == F.lit(day))
+        mine = got.filter((F.col("business_date") == F.lit(day)) & (F.col("first_transactions") > 0))
+        assert sorted(map(tuple, mine.select("store_id", "first_revenue_usd", "first_transactions").collect())) == \
+            sorted(map(tuple, run.select("store_id", "revenue_usd", "transactions").collect()))
+    final = inventory.daily_store_revenue(spark, small).agg(F.count("*"), F.sum("transactions")).first()
+    assert tuple(got.filter("final_transactions > 0").agg(F.count("*"), F.sum("final_transactions")).first()) == tuple(final)
+    assert got.filter("change_usd <> 0").count()
