@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -10,9 +11,11 @@ from pyspark.sql import functions as F
 
 from stockweave.operators import inventory as inv_ops
 from stockweave.operators.inventory import DemandCurve
-from stockweave.operators.quality import check_contract, row_count_gate
+from stockweave.functions.columns import STATUS_CRITICAL, STATUS_MONITOR, STATUS_NORMAL
+from stockweave.operators.quality import check_contract
 from stockweave.plans.common import load
-from stockweave.sources.sinks import write_table
+from stockweave.session import shared_folder
+from stockweave.sources.sinks import path_exists, write_table
 
 
 def _inputs(spark: SparkSession, data_dir: str, start=None, until="all"):
@@ -115,46 +118,56 @@ class NightlyResult:
 
 
 def run_nightly_job(spark: SparkSession, data_dir: str, target: str | None, start=None, until="all",
-                    dry_run: bool = False, curve: DemandCurve = DemandCurve()) -> NightlyResult:
+                    dry_run: bool = False, curve: DemandCurve = DemandCurve(), write_mode: str = "overwrite",
+                    critical_cover_hours: float = 6.0, monitor_cover_hours: float = 12.0) -> NightlyResult:
     """The nightly reconciliation as a job.
 
-    Reads the three tables in place with the business-date range on the scan,
-    builds the ledger, fails on column drift, writes the ledger (one folder
-    per business date) to a staging folder and checks there that rows
-    written equal positions before it replaces the previous run, then gates
-    the published table on its row count and returns the status summary. With ``dry_run`` the ledger is
-    checked (column contract and row count) but nothing is written.
+    Builds the ledger from the tables as they are, fails on column drift, and
+    writes it with one folder per business date. ``overwrite`` stages the new
+    ledger and checks its rows against the positions before it replaces the
+    old one; ``append``, ``ignore`` and ``error`` are Spark's. The gate compares
+    the rows that this run added to the target with the positions. A dry run
+    checks the ledger and writes nothing.
     """
     inputs = _inputs(spark, data_dir, start, until)
     pos = inputs.positions.persist(StorageLevel.MEMORY_AND_DISK)
-    expected = pos.count()
-    ledger = inv_ops.ledger_from_positions(pos, curve)
-    check_contract(ledger, inv_ops.LEDGER_COLUMNS)
-    if dry_run or target is None:
-        n = ledger.count()
-        check_contract(ledger, inv_ops.LEDGER_COLUMNS, expected, n)
-        summary = inv_ops.status_summary(ledger)
-        summary.persist()
-        summary.count()
+    try:
+        expected = pos.count()
+        ledger = inv_ops.ledger_from_positions(pos, curve, critical_cover_hours, monitor_cover_hours)
+        check_contract(ledger, inv_ops.LEDGER_COLUMNS, expected, ledger.count())
+        found = inv_ops.status_summary(ledger)
+        summary = spark.createDataFrame(found.collect(), found.schema)  # a row per status
+        if dry_run or target is None:
+            return NightlyResult(expected, None, None, None, summary)
+
+        def rows_in(path: str) -> int:
+            return spark.read.parquet(path).select(*inv_ops.LEDGER_COLUMNS).count()
+
+        there = path_exists(spark, target)
+        if write_mode == "ignore" and there:
+            return NightlyResult(expected, 0, None, target, summary)
+        before = rows_in(target) if write_mode == "append" and there else 0
+        # Spread over stores, so that many tasks write a busy day; sorted, so that readers can skip.
+        out = ledger.repartition("business_date", "store_id").sortWithinPartitions("store_id", "item_id")
+        write_table(out, target, mode=write_mode, partition_by=["business_date"],
+                    validate=lambda path: check_contract(ledger, inv_ops.LEDGER_COLUMNS, expected, rows_in(path)))
+        written = rows_in(target) - before
+        return NightlyResult(expected, written, written == expected, target, summary)
+    finally:
         pos.unpersist()
-        return NightlyResult(expected, None, None, None, summary)
 
-    def read_ledger(path: str) -> DataFrame:
-        return spark.read.parquet(path).select(*inv_ops.LEDGER_COLUMNS)
 
-    def staged_ok(path: str):
-        staged = read_ledger(path)
-        check_contract(staged, inv_ops.LEDGER_COLUMNS, expected, staged.count())
-
-    # one folder per business date, spread over stores so a busy day is
-    # written by many tasks; rows sorted by store for min/max skipping
-    out = ledger.repartition("business_date", "store_id").sortWithinPartitions("store_id", "item_id")
-    write_table(out, target, mode="overwrite", partition_by=["business_date"], validate=staged_ok)
-    pos.unpersist()
-    published = read_ledger(target)
-    gate = row_count_gate(published, expected).first()
-    summary = inv_ops.status_summary(published)
-    return NightlyResult(expected, int(gate["row_count"]), bool(gate["passed"]), target, summary)
+def nightly_job_report(spark: SparkSession, data_dir: str, target: str | None = None, **options) -> DataFrame:
+    """Run the nightly job and report it in one row per status, so that runs
+    can be compared. Without a target the ledger goes to a new folder."""
+    target = target or f"{shared_folder(spark)}/ledger-{uuid.uuid4().hex}"
+    run = run_nightly_job(spark, data_dir, target, **options)
+    statuses = spark.createDataFrame([(s,) for s in (STATUS_CRITICAL, STATUS_MONITOR, STATUS_NORMAL)], "reconciliation_status string")
+    return statuses.join(run.summary, "reconciliation_status", "left").select(
+        "reconciliation_status", F.coalesce("positions", F.lit(0)).cast("long").alias("positions"),
+        F.coalesce("revenue_usd", F.lit(0.0)).alias("revenue_usd"), "avg_cover_hours",
+        F.lit(run.positions).cast("long").alias("positions_in"), F.lit(run.rows_written or 0).cast("long").alias("rows_written"),
+        F.lit(run.gate_passed).cast("boolean").alias("gate_passed"))
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -164,14 +177,18 @@ def main(argv: list[str] | None = None) -> int:
 
     from stockweave.session import get_session
     ap = argparse.ArgumentParser(description="Nightly stock reconciliation")
-    ap.add_argument("--data", required=True, help="folder holding pos_bronze, store_stock and stores")
+    ap.add_argument("--data", required=True, help="folder or catalog schema with pos_bronze, store_stock and stores")
     ap.add_argument("--target", help="ledger output folder")
     ap.add_argument("--start")
     ap.add_argument("--until", default="all")
     ap.add_argument("--dry-run", action="store_true")
+    ap.add_argument("--mode", default="overwrite", choices=["overwrite", "append", "ignore", "error"])
+    ap.add_argument("--critical", type=float, default=6.0, help="hours of cover up to which a position is critical")
+    ap.add_argument("--monitor", type=float, default=12.0, help="hours of cover up to which it is watched")
     args = ap.parse_args(argv)
     spark = get_session("nightly-stock-reconciliation")
-    res = run_nightly_job(spark, args.data, args.target, args.start, args.until, args.dry_run)
+    res = run_nightly_job(spark, args.data, args.target, args.start, args.until, args.dry_run,
+                          write_mode=args.mode, critical_cover_hours=args.critical, monitor_cover_hours=args.monitor)
     print(f"positions={res.positions} rows_written={res.rows_written} gate_passed={res.gate_passed}")
     res.summary.show(truncate=False)
     return 0 if res.gate_passed in (True, None) else 1

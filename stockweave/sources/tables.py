@@ -7,6 +7,7 @@ Parquet reader (row-group and file skipping) or the catalog source.
 
 from __future__ import annotations
 
+import re
 import datetime as dt
 from collections.abc import Sequence
 
@@ -15,7 +16,10 @@ from pyspark.sql import functions as F
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read table ``name`` stored as ``<data_dir>/<name>.parquet``."""
+    """Read table ``name`` of ``data_dir``: a catalog schema, or a folder with
+    the file or folder ``<name>.parquet``."""
+    if re.fullmatch(r"[\w.]+", data_dir) and spark.catalog.databaseExists(data_dir):
+        return spark.table(f"{data_dir}.{name}")
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 

@@ -109,3 +109,17 @@ def test_restatements_equal_a_run_on_each_evening(spark, small):
     final = inventory.daily_store_revenue(spark, small).agg(F.count("*"), F.sum("transactions")).first()
     assert tuple(got.filter("final_transactions > 0").agg(F.count("*"), F.sum("final_transactions")).first()) == tuple(final)
     assert got.filter("change_usd <> 0").count()
+
+
+def test_nightly_job_modes_and_catalog_tables(spark, small, scratch):
+    spark.sql("CREATE DATABASE IF NOT EXISTS retail_nightly")
+    for name in ("pos_bronze", "store_stock", "stores"):
+        spark.read.parquet(f"{small}/{name}.parquet").write.mode("overwrite").saveAsTable(f"retail_nightly.{name}")
+    target, seen = f"{scratch}/ledger", []
+    for mode in ("error", "append", "ignore", "overwrite"):
+        report = inventory.nightly_job_report(spark, "retail_nightly", target, write_mode=mode).collect()
+        assert len(report) == 3 and sum(r.positions for r in report) == report[0].positions_in
+        seen.append((report[0].rows_written // report[0].positions_in, report[0].gate_passed, spark.read.parquet(target).count() // report[0].positions_in))
+    assert seen == [(1, True, 1), (1, True, 2), (0, None, 2), (1, True, 1)]
+    with pytest.raises(Exception, match="already exists"):
+        inventory.nightly_job_report(spark, "retail_nightly", target, write_mode="error")
