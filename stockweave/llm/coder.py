@@ -19,10 +19,10 @@ import zlib
 
 import numpy as np
 
-BLOCK_IDS = 2048
+BLOCK_IDS = 1024
 MAX_ID = 1 << 16
 RECENT = 256
-CONTEXTS = 1024
+CONTEXTS = 512
 _BITS = 24
 _SPREAD = 1 << 20  # least share of the interval, of 1 << _BITS, for ids that nothing predicts
 _WORD = np.uint64(32)
@@ -33,9 +33,9 @@ class _Model:
     """The predictions for the next id of every block, and their shares."""
 
     def __init__(self, blocks: int):
-        self.two = np.zeros(blocks * CONTEXTS, np.int64)
-        self.one = np.zeros(blocks * CONTEXTS, np.int64)
-        self.recent = np.zeros(blocks * RECENT, np.int64)
+        self.two = np.zeros(blocks * CONTEXTS, np.uint16)
+        self.one = np.zeros(blocks * CONTEXTS, np.uint16)
+        self.recent = np.zeros(blocks * RECENT, np.uint16)
         self.row, self.recent_row = np.arange(blocks) * CONTEXTS, np.arange(blocks) * RECENT
         self.hits = np.ones((4, blocks), np.int64)
         self.last = self.before = np.zeros(blocks, np.int64)
@@ -44,7 +44,7 @@ class _Model:
     def predict(self) -> None:
         self.at_two = self.row + ((self.last * 40_503 + self.before * 30_011 >> 4) & CONTEXTS - 1)
         self.at_one = self.row + ((self.last * 40_503 >> 6) & CONTEXTS - 1)
-        self.by_two, self.by_one = self.two[self.at_two], self.one[self.at_one]
+        self.by_two, self.by_one = self.two[self.at_two].astype(np.int64), self.one[self.at_one].astype(np.int64)
         share = ((1 << _BITS) - _SPREAD) // self.seen
         self.end_two = self.hits[0] * share
         self.end_one = self.end_two + self.hits[1] * share

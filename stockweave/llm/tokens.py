@@ -32,8 +32,9 @@ from stockweave.llm.coder import decode_ids, encode_ids
 from stockweave.session import shared_folder
 
 END_ID = 1
-SEGMENT_IDS = 2_000_000
-WORDS_KEPT = 400_000
+SEGMENT_IDS = 4_000_000
+WORDS_KEPT = 1_000_000
+GROUP_CHARS = 2_000_000
 _BLOCKS = pa.list_(pa.struct([("ids", pa.int32()), ("checksum", pa.int64()), ("code", pa.binary())]))
 _SEGMENT = pa.schema([("part", pa.int32()), ("segment", pa.int32()), ("n_ids", pa.int64()),
                       ("doc_ids", pa.list_(pa.int64())), ("lengths", pa.list_(pa.int64())), ("blocks", _BLOCKS)])
@@ -58,16 +59,49 @@ class WordEncoder:
             cls._loaded[path] = cls(path)
         return cls._loaded[path]
 
-    def ids(self, text: str) -> np.ndarray:
-        words = text.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ")
-        new = list({w for w in words if w not in self.words})
+    def _learn(self, new: set[str]) -> None:
+        """Encode words that are not known yet. A closing full stop or comma
+        after a letter is a token of its own, so the word before it will do."""
+        closed = {w for w in new if w[-1] in ".," and w[-2:-1].isalpha()}
+        plain = list((new - closed | {w[:-1] for w in closed} | {".", ","}) - self.words.keys())
+        found = self.tokenizer.encode_batch_fast(plain, add_special_tokens=False)
+        self.words.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(plain, found))
+        self.words.update((w, self.words[w[:-1]] + self.words[w[-1]]) for w in closed)
+
+    def ids(self, texts: list[str]) -> list[np.ndarray]:
+        """The ids of each text. ASCII words are looked up in lower case, which
+        the vocabulary's normalisation gives them anyway."""
+        split = []
+        for text in texts:
+            text = text.replace("\n", " ").replace("\t", " ").replace("\r", " ")
+            if "<|" in text:  # may hold a special token, which has a case
+                split.append(text.split(" "))
+            elif text.isascii():
+                split.append(text.lower().split(" "))
+            else:
+                split.append([w.lower() if w.isascii() else w for w in text.split(" ")])
+        new = set().union(*split) - self.words.keys()
+        if len(self.words) + len(new) > WORDS_KEPT:
+            self.words = {"": b""}
+            new = set().union(*split) - {""}
         if new:
-            if len(self.words) + len(new) > WORDS_KEPT:
-                self.words = {"": b""}
-                new = list(set(words) - {""})
-            found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-            self.words.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, found))
-        return np.frombuffer(b"".join([self.words[w] for w in words]), "<u4")
+            self._learn(new)
+        known = self.words.__getitem__
+        return [np.frombuffer(b"".join(map(known, words)), "<u4") for words in split]
+
+
+def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[int | None], list[str]]]:
+    """Documents in groups of about ``GROUP_CHARS``, to look up words once."""
+    docs, texts, size = [], [], 0
+    for batch in batches:
+        for doc, text in zip(batch["id"].to_pylist(), batch["text"]):
+            docs.append(doc)
+            texts.append(text.as_py() or "")
+            size += len(texts[-1])
+            if size >= GROUP_CHARS:
+                yield docs, texts
+                docs, texts, size = [], [], 0
+    yield docs, texts
 
 
 def segments(vocabulary: str, end_id: int, segment_ids: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -83,9 +117,9 @@ def segments(vocabulary: str, end_id: int, segment_ids: int) -> Callable[[Iterat
                                                 "lengths": [len(x) for x in held], "blocks": blocks}], _SEGMENT)
 
         size = 0
-        for batch in batches:
-            for doc, text in zip(batch["id"].to_pylist(), batch["text"].to_pylist()):
-                own = np.append(encoder.ids(text or ""), np.uint32(end_id))
+        for names, texts in _groups(batches):
+            for doc, ids in zip(names, encoder.ids(texts)):
+                own = np.append(ids, np.uint32(end_id))
                 if held and size + len(own) > segment_ids:
                     yield segment()
                     docs, held, size, number = [], [], 0, number + 1
