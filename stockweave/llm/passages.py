@@ -66,7 +66,8 @@ def sliding(values: np.ndarray, size: int, pick: np.ufunc) -> np.ndarray:
 
 def text_runs(text: bytes, length: int) -> np.ndarray:
     """Runs of the windows of a text: digit, content hash, start, width (number
-    of windows) and whether its digit occurs twice within one window."""
+    of windows) and whether its digit occurs twice within one window or in two
+    neighbouring ones, so that a run may repeat its own windows."""
     found, size = [], length - GRAM + 1
     for at in range(0, len(text) - length + 1, PIECE):
         piece = text[at:at + PIECE + length - 1]
@@ -76,7 +77,7 @@ def text_runs(text: bytes, length: int) -> np.ndarray:
         ends = np.r_[starts[1:], len(least)]
         edge = np.zeros(size - 1, np.uint64)
         picked = np.flatnonzero(sliding(np.concatenate([edge, least, edge]), size, np.maximum) == grams)
-        twice = grams[picked[1:][(np.diff(picked) < size) & (grams[picked[1:]] == grams[picked[:-1]])]]
+        twice = grams[picked[1:][(np.diff(picked) <= size) & (grams[picked[1:]] == grams[picked[:-1]])]]
         content = [xxhash.xxh64_intdigest(piece[a:b + length - 1]) for a, b in zip(starts.tolist(), ends.tolist())]
         found.append(np.array([least[starts].view(np.int64), np.array(content, np.uint64).view(np.int64), starts + at, ends - starts,
                                np.isin(least[starts], twice)], np.int64))

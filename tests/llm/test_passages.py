@@ -45,6 +45,8 @@ def test_bytes_equal_window_search(spark, monkeypatch, hot, spread, piece):
     rows = [(i, "".join(random.choice([noise(random.randrange(80)), random.choice(shared)]) for _ in range(6))) for i in range(60)]
     rows += [(60 + i, "start " + shared[-1] + noise(60)) for i in range(20)]
     rows += [(100, None), (101, ""), (102, "ab" * 400), (103, "x" * 350), (104, "x" * 99), (105, rows[3][1]), (105, rows[3][1]), (None, rows[5][1])]
+    # A window of 100 bytes has 69 grams: its repeats may lie just inside, at or beyond that distance.
+    rows += [(110 + n, "".join(random.choices("abcdefgh ", k=n)) * 5) for n in (68, 69, 70)]
     want = compare(spark.createDataFrame([(i, t, 0) for i, t in rows], "doc_id bigint, text string, removed int").repartition(5), 100, hot=hot)
     assert sum(w[2] > 0 for w in want) > 20
 
