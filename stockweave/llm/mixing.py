@@ -7,24 +7,36 @@ block with the earliest deadline. With weights that add up to one, every
 deadline is met, so after any number of slots each source has had its share to
 within less than one block.
 
-Weights are rounded to multiples of 1 / ``cycle``, which makes the schedule
-repeat after ``cycle`` slots: one cycle is computed once (``cycle`` rows) and
-joined to the blocks. All documents stay. When a source runs out, its later
-slots stay empty and the others go on in their order, so the targets hold up to
-the first slot that finds its source empty.
+Weights are multiples of 1 / ``cycle``, by default so fine that their rounding
+moves no source by a block within billions of slots. The slots are dealt in one
+pass over the blocks, which keeps one entry for each source and writes the
+schedule to the shared folder piece by piece; the documents are then joined to
+it. All documents stay. When a source runs out, the others keep their releases
+and deadlines, so the targets hold up to the first slot that finds its source
+empty.
 
 Defined cases: a null source is a source of its own; repeated rows are separate
 documents; texts are carried along unread; sources missing from given weights
-share the smallest possible weight each; an empty table gives no rows.
+share the smallest possible weight each, which puts nearly all of them last; an empty table gives no rows.
 """
 
 from __future__ import annotations
 
+import heapq
+import uuid
+from collections.abc import Iterator
+from itertools import islice
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-CYCLE = 1000
+from stockweave.session import shared_folder
+
+CYCLE = 1 << 32
+PIECE = 1 << 18  # slots of the schedule that are written at once
 BLOCK_DOCS = 16
 RANK_ROWS = 20_000
 
@@ -47,25 +59,39 @@ def cycle_shares(sizes: dict[str | None, int], weights: dict[str | None, float]
     return slots
 
 
-def pfair_cycle(shares: DataFrame, cycle: int) -> DataFrame:
-    """The schedule of one cycle from (source_no, share): rows (source_no,
-    turn, slot, release, due), one per slot.
+def pfair_slots(shares: list[int], blocks: list[int], cycle: int) -> Iterator[tuple[int, int, int]]:
+    """(source_no, turn, slot) of every block: each slot goes to the released
+    block that is due first, and stays empty if none is released."""
+    done, slot, ready = [0] * len(shares), 0, []
+    waiting = [(0, i) for i, n in enumerate(blocks) if n]
+    while waiting or ready:
+        if not ready:
+            slot = max(slot, waiting[0][0])
+        while waiting and waiting[0][0] <= slot:
+            i = heapq.heappop(waiting)[1]
+            heapq.heappush(ready, (-(-(done[i] + 1) * cycle // shares[i]), i))
+        i = heapq.heappop(ready)[1]
+        yield i, done[i], slot
+        done[i], slot = done[i] + 1, slot + 1
+        if done[i] < blocks[i]:
+            heapq.heappush(waiting, (done[i] * cycle // shares[i], i))
+
 
-    One fold over the slots keeps each source's number of blocks so far and
-    gives the slot to the released block that is due first."""
-    state = "named_struct('done', transform(shares, s -> 0), 'order', CAST(array() AS array<int>))"
-    release = "(a.done[i] * {c}) div s".format(c=cycle)
-    due = "((a.done[i] + 1) * {c} + s - 1) div s".format(c=cycle)
-    pick = (f"array_min(filter(transform(shares, (s, i) -> IF({release} <= t, named_struct('due', {due}, 'i', i), NULL)),"
-            " x -> x IS NOT NULL)).i")
-    step = (f"transform(array({pick}), p -> named_struct('done', transform(a.done, (d, i) -> d + IF(i = p, 1, 0)),"
-            " 'order', a.order || array(p)))[0]")
-    one = shares.agg(F.expr("transform(array_sort(collect_list(struct(source_no, share))), x -> x.share)").alias("shares"))
-    order = one.select("shares", F.expr(f"aggregate(sequence(0, {cycle - 1}), {state}, (a, t) -> {step}).order").alias("order"))
-    slots = order.select("shares", F.posexplode("order").alias("slot", "source_no"))
-    turn = F.row_number().over(Window.partitionBy("source_no").orderBy("slot")) - 1
-    share = F.get("shares", F.col("source_no"))
-    return slots.select("source_no", turn.alias("turn"), "slot", share.alias("share"))
+def pfair_cycle(shares: DataFrame, cycle: int, blocks: dict[int, int] | None = None) -> DataFrame:
+    """The schedule of the sources in ``shares`` (source_no, share, ...): their
+    columns with turn and slot, one row for each of a source's ``blocks``. By
+    default these are as many as its share, which fills one cycle."""
+    spark = shares.sparkSession
+    share = {r["source_no"]: r["share"] for r in shares.select("source_no", "share").collect()}
+    numbers, path = sorted(share), f"{shared_folder(spark)}/mix-{uuid.uuid4().hex}"
+    slots = pfair_slots([share[i] for i in numbers], [(blocks or share)[i] for i in numbers], cycle)
+    full = True
+    while full:
+        piece = np.array(list(islice(slots, PIECE)), np.int64).reshape(-1, 3)
+        full = len(piece) == PIECE
+        columns = [np.array(numbers, np.int64)[piece[:, 0]], piece[:, 1], piece[:, 2]]
+        spark.createDataFrame(pa.table(columns, names=["source_no", "turn", "slot"])).write.mode("append").parquet(path)
+    return spark.read.parquet(path).join(F.broadcast(shares), "source_no")
 
 
 def mix_sources(docs: DataFrame, weights: dict[str | None, float] | None = None, id_col: str = "doc_id",
@@ -82,7 +108,8 @@ def mix_sources(docs: DataFrame, weights: dict[str | None, float] | None = None,
     sizes = {r["s"]: r["n"] for r in docs.groupBy(F.col(source_col).cast("string").alias("s")).agg(F.count("*").alias("n")).collect()}
     shares = cycle_shares(sizes, weights, cycle, temperature) if sizes else {None: cycle}
     names = sorted(shares, key=lambda s: (s is not None, s or ""))
-    sources = spark.createDataFrame([(i, s, shares[s]) for i, s in enumerate(names)], "source_no int, source string, share int")
+    sources = spark.createDataFrame([(i, s, shares[s]) for i, s in enumerate(names)], "source_no bigint, source string, share bigint")
+    blocks_of = {i: -(-sizes.get(s, 0) // block_docs) for i, s in enumerate(names)}
     groups = -(-sum(sizes.values()) // rank_rows) or 1
 
     hashed = F.xxhash64(F.col(id_col).cast("string"))
@@ -98,10 +125,7 @@ def mix_sources(docs: DataFrame, weights: dict[str | None, float] | None = None,
     place = ranked.select("r.row", "r.source", (F.col("offset") + F.col("rank")).alias("rank"))
     blocks = place.select("row", "source", F.expr(f"rank div {block_docs}").alias("block"),
                           F.pmod("rank", F.lit(block_docs)).alias("place"))
-    turns = pfair_cycle(sources, cycle).join(F.broadcast(sources.select("source_no", "source")), "source_no")
-    share = F.col("t.share")
-    return (blocks.alias("b").join(F.broadcast(turns.alias("t")),
-                                   F.col("b.source").eqNullSafe(F.col("t.source")) & (F.pmod("b.block", share) == F.col("t.turn")))
-                  .select("b.row", "b.source", "b.block", (F.expr("b.block div t.share") * cycle + F.col("t.slot")).alias("slot"),
-                          F.expr(f"(b.block * {cycle}) div t.share").alias("release"),
+    turns = pfair_cycle(sources, cycle, blocks_of)
+    return (blocks.alias("b").join(turns.alias("t"), F.col("b.source").eqNullSafe(F.col("t.source")) & (F.col("b.block") == F.col("t.turn")))
+                  .select("b.row", "b.source", "b.block", "t.slot", F.expr(f"(b.block * {cycle}) div t.share").alias("release"),
                           F.expr(f"((b.block + 1) * {cycle} + t.share - 1) div t.share").alias("due"), "b.place"))

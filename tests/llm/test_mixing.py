@@ -36,5 +36,18 @@ def test_mix_keeps_all_rows_and_shares(spark, rank_rows):
     assert all(r.release <= r.slot < r.due for r in out)
 
 
+@pytest.mark.parametrize("small,docs_each,big", [(19, 400, 4000), (1500, 2, 3000)])
+def test_shares_follow_exact_weights(spark, small, docs_each, big):
+    """Also over thousands of slots, and with more sources than a thousand."""
+    names = ["big"] * big + [f"s{i % small}" for i in range(small * docs_each)]
+    out = mix_sources(spark.createDataFrame(list(enumerate(names)), "doc_id bigint, source string"), block_docs=1).collect()
+    assert sorted(r.row.doc_id for r in out) == list(range(len(names)))
+    want = {s: (big if s == "big" else docs_each) ** (1 / 1.5) for s in set(names)}
+    total = sum(want.values())
+    for r in out:
+        weight = want[r.source] / total
+        assert abs(r.block - weight * r.slot) < 1.001 and abs(r.block + 1 - weight * (r.slot + 1)) < 1.001
+
+
 def test_empty_table(spark):
     assert mix_sources(spark.createDataFrame([], "doc_id bigint, source string")).count() == 0
