@@ -13,6 +13,7 @@ from stockweave.llm.decontaminate import contamination_report
 from stockweave.llm.exact import exact_copies
 from stockweave.llm.lines import drop_repeated_lines
 from stockweave.llm.mixing import mix_sources
+from stockweave.llm.packing import pack_documents
 from stockweave.llm.passages import drop_repeated_passages
 from stockweave.llm.quality import fit_quality
 from stockweave.llm.simhash import simhash_groups
@@ -24,7 +25,7 @@ from stockweave.sources.tables import table
 QUALITY_THRESHOLD = 0.3
 SHINGLE_WORDS, SIMHASH_RADIUS = 4, 4
 URL_RULES = [("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"), ("block", "net/es/"), ("block", "net/fr/")]
-VOCABULARY = "word_bpe_49k.json"
+VOCABULARY, BYTE_VOCABULARY = "word_bpe_49k.json", "byte_bpe_50k.json"
 
 
 def held_out(doc_id: Column) -> Column:
@@ -98,3 +99,11 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     cut = drop_repeated_passages(table(spark, data_dir, "documents"), length=100)
     return cut.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).cast("long").alias("n_removed"),
                       F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str, vocabulary_dir: str | None = None) -> DataFrame:
+    """Where the token ids of every document lie in training sequences of up to
+    2048 ids. The vocabulary's folder defaults to the environment's TOKENIZER_DIR."""
+    path = os.path.join(vocabulary_dir or os.environ["TOKENIZER_DIR"], BYTE_VOCABULARY)
+    return pack_documents(table(spark, data_dir, "documents"), path).select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset", "context", "step")
