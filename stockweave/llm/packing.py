@@ -36,7 +36,7 @@ TIERS = (256, 512, 1024, 2048)
 STEP_IDS = 65_536
 POOL_IDS = 8_000_000
 PARTS_KEPT = 1_000_000
-_ROWS = 20_000
+_TEXTS, _ROWS = 1000, 10_000  # encoded and written at a time
 _PACKED = pa.schema([("id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary()), ("doc_tokens", pa.int64()),
                      ("sequence_id", pa.int64()), ("offset", pa.int64()), ("context", pa.int32()), ("step", pa.int64())])
 _PACKED_SQL = ("id bigint, start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, "
@@ -192,12 +192,13 @@ def _pools(encoder: ByteEncoder, end: bytes, pool_ids: int, batches: Iterator[pa
     ids: list[bytes] = []
     size = 0
     for batch in batches:
-        docs += batch["id"].to_pylist()
-        ids += [x + end for x in encoder.ids([text or "" for text in batch["text"].to_pylist()])]
-        size += sum(map(len, ids[len(ids) - len(batch):])) // 4
-        if size >= pool_ids:
-            yield docs, ids
-            docs, ids, size = [], [], 0
+        for part in (batch.slice(i, _TEXTS) for i in range(0, len(batch), _TEXTS)):
+            docs += part["id"].to_pylist()
+            ids += [x + end for x in encoder.ids([text or "" for text in part["text"].to_pylist()])]
+            size += sum(map(len, ids[len(ids) - len(part):])) // 4
+            if size >= pool_ids:
+                yield docs, ids
+                docs, ids, size = [], [], 0
     if docs:
         yield docs, ids
 
