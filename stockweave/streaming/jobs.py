@@ -20,7 +20,7 @@ from stockweave.operators import alerts as R
 from stockweave.operators import graph as G
 from stockweave.functions.columns import utc_date
 from stockweave.operators import ingest as I
-from stockweave.sources.sinks import path_exists
+from stockweave.sources.sinks import _jvm_fs, path_exists
 
 
 # ---------------------------------------------------------------- sources
@@ -42,10 +42,14 @@ def read_events(spark: SparkSession, source: str, fmt: str = "kafka", options: d
 
 def read_appends(spark: SparkSession, path: str, schema: T.StructType | None = None,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the rows appended to a Parquet table folder (new files only)."""
+    """Stream the rows appended to a Parquet table folder (new files only), or
+    those of a table that is a single file."""
     if schema is None:
         schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema)
+    _, fs, place = _jvm_fs(spark, path)
+    if fs.exists(place) and fs.getFileStatus(place).isFile():
+        path, reader = place.getParent().toString(), reader.option("pathGlobFilter", place.getName())
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(path)
