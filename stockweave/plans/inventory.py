@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import logging
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -14,15 +16,18 @@ from stockweave.operators.inventory import DemandCurve
 from stockweave.functions.columns import STATUS_CRITICAL, STATUS_MONITOR, STATUS_NORMAL
 from stockweave.operators.quality import check_contract
 from stockweave.plans.common import load
+from stockweave.plans.maintenance import NIGHTLY_SOURCES, snapshot_sources
 from stockweave.session import shared_folder
+from stockweave.sources.commits import CommittedTables
 from stockweave.sources.sinks import path_exists, write_table
+from stockweave.sources.snapshots import read_snapshot
 
+log = logging.getLogger(__name__)
 
-def _inputs(spark: SparkSession, data_dir: str, start=None, until="all"):
-    bronze = load(spark, data_dir, "pos_bronze")
-    stock = load(spark, data_dir, "store_stock")
-    stores = load(spark, data_dir, "stores")
-    return inv_ops.prepare(bronze, stock, stores, start, until)
+
+def _inputs(spark: SparkSession, data_dir: str, start=None, until="all", snapshots: CommittedTables | None = None):
+    sources = [read_snapshot(snapshots, name) if snapshots else load(spark, data_dir, name) for name in NIGHTLY_SOURCES]
+    return inv_ops.prepare(*sources, start, until)
 
 
 def nightly_stock_reconciliation(spark: SparkSession, data_dir: str, start=None,
@@ -115,24 +120,41 @@ class NightlyResult:
     gate_passed: bool | None
     target: str | None
     summary: DataFrame
+    stale_sources: dict[str, dt.date] = field(default_factory=dict)  # read from an older snapshot, of this date
 
 
 def run_nightly_job(spark: SparkSession, data_dir: str, target: str | None, start=None, until="all",
                     dry_run: bool = False, curve: DemandCurve = DemandCurve(), write_mode: str = "overwrite",
-                    critical_cover_hours: float = 6.0, monitor_cover_hours: float = 12.0) -> NightlyResult:
+                    critical_cover_hours: float = 6.0, monitor_cover_hours: float = 12.0, snapshots: str | None = None) -> NightlyResult:
     """The nightly reconciliation as a job.
 
+    With a folder for ``snapshots``, the sources are copied there first and read
+    from the copies. A source that cannot be read is then taken from its last
+    good copy, which the result and the log name.
+
     Builds the ledger from the tables as they are, fails on column drift, and
     writes it with one folder per business date. ``overwrite`` stages the new
     ledger and checks its rows against the positions before it replaces the
     old one; ``append``, ``ignore`` and ``error`` are Spark's. The gate compares
-    the rows that this run added to the target with the positions. A dry run
-    checks the ledger and writes nothing.
+    the rows that this run added to the target with the business dates times the
+    stock positions of known stores, counted in the sources. A dry run checks
+    the ledger and writes nothing.
     """
-    inputs = _inputs(spark, data_dir, start, until)
+    if snapshots:
+        copies = CommittedTables(spark, snapshots)
+        stale = {s.name: s.date for s in snapshot_sources(spark, data_dir, copies) if s.error}
+        for name, date in stale.items():
+            log.warning("%s cannot be read; using its snapshot of %s", name, date)
+        run = _run_nightly(spark, _inputs(spark, data_dir, start, until, copies), target, dry_run, curve, write_mode, critical_cover_hours, monitor_cover_hours)
+        return replace(run, stale_sources=stale)
+    return _run_nightly(spark, _inputs(spark, data_dir, start, until), target, dry_run, curve, write_mode, critical_cover_hours, monitor_cover_hours)
+
+
+def _run_nightly(spark: SparkSession, inputs: inv_ops.ReconciliationInputs, target: str | None, dry_run: bool, curve: DemandCurve,
+                 write_mode: str, critical_cover_hours: float, monitor_cover_hours: float) -> NightlyResult:
+    expected = inputs.dates.count() * inputs.known_stock.count()
     pos = inputs.positions.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        expected = pos.count()
         ledger = inv_ops.ledger_from_positions(pos, curve, critical_cover_hours, monitor_cover_hours)
         check_contract(ledger, inv_ops.LEDGER_COLUMNS, expected, ledger.count())
         found = inv_ops.status_summary(ledger)
@@ -179,6 +201,7 @@ def main(argv: list[str] | None = None) -> int:
     ap = argparse.ArgumentParser(description="Nightly stock reconciliation")
     ap.add_argument("--data", required=True, help="folder or catalog schema with pos_bronze, store_stock and stores")
     ap.add_argument("--target", help="ledger output folder")
+    ap.add_argument("--snapshots", help="folder for dated copies of the sources, used when one cannot be read")
     ap.add_argument("--start")
     ap.add_argument("--until", default="all")
     ap.add_argument("--dry-run", action="store_true")
@@ -188,8 +211,10 @@ def main(argv: list[str] | None = None) -> int:
     args = ap.parse_args(argv)
     spark = get_session("nightly-stock-reconciliation")
     res = run_nightly_job(spark, args.data, args.target, args.start, args.until, args.dry_run,
-                          write_mode=args.mode, critical_cover_hours=args.critical, monitor_cover_hours=args.monitor)
+                          write_mode=args.mode, critical_cover_hours=args.critical, monitor_cover_hours=args.monitor, snapshots=args.snapshots)
     print(f"positions={res.positions} rows_written={res.rows_written} gate_passed={res.gate_passed}")
+    for name, date in res.stale_sources.items():
+        print(f"{name} could not be read: used its snapshot of {date}")
     res.summary.show(truncate=False)
     return 0 if res.gate_passed in (True, None) else 1
 

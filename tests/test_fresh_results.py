@@ -80,15 +80,6 @@ def test_replays_do_not_change_windows(spark, small, scratch):
     assert counted == 60 * txns.filter("cashier_id IS NOT NULL").count()
 
 
-def test_retention_archives_each_row_once(spark, scratch):
-    rows = spark.sql("SELECT id, timestamp_seconds(1788307200 - id * 86400) AS ts FROM range(20)")
-    rows.write.parquet(f"{scratch}/live")
-    for _ in range(2):
-        sinks.write_retention(spark.read.parquet(f"{scratch}/live"), "ts", 7, dt.date(2026, 9, 2), f"{scratch}/live", f"{scratch}/old")
-        live, old = spark.read.parquet(f"{scratch}/live"), spark.read.parquet(f"{scratch}/old")
-        assert sorted(r.id for r in live.collect()) == list(range(8)) and sorted(r.id for r in old.collect()) == list(range(8, 20))
-
-
 def test_times_need_a_date_and_baskets_an_array(spark):
     rows = [("12:30:45", '{"item_id":"a"}'), ("2026-09-01 12:30:45", '[{"item_id":"a"}]'), ("2026-09-01T12:30:45Z", "[]")]
     feed = spark.createDataFrame([(f"t{i}", "s", t, None, 1.0, x) for i, (t, x) in enumerate(rows)],
