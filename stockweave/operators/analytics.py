@@ -212,3 +212,26 @@ def rank_rows(df: DataFrame, order: list[Column]) -> DataFrame:
     already limited results)."""
     return df.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), "*")
 
+
+
+def cross_sell_partners(txns: DataFrame, partners: int = 5) -> DataFrame:
+    """For each item, those most often in a basket with it among the ones that
+    meet it more often than chance would have it.
+
+    A basket is the set of items bought on a checkout; returned lines do not
+    count. Pairs are formed within a basket and counted before any shuffle."""
+    bought = F.transform(F.filter("items", lambda line: line["item_id"].isNotNull() & (line["quantity"] > 0)), lambda line: line["item_id"])
+    baskets = distinct_checkouts(txns, ["items"]).select(F.array_distinct(bought).alias("basket")).filter(F.size("basket") > 0)
+    single = baskets.select(F.explode("basket").alias("item_id")).groupBy("item_id").agg(F.count("*").cast("decimal(19,0)").alias("n"))
+    pairs = (baskets.select("basket", F.explode("basket").alias("item_id")).select("item_id", F.explode("basket").alias("partner_item_id"))
+                    .filter(F.col("item_id") != F.col("partner_item_id")).groupBy("item_id", "partner_item_id").agg(F.count("*").alias("baskets_together")))
+    known = (pairs.join(single.withColumnRenamed("n", "n_item"), "item_id")
+                  .join(single.select(F.col("item_id").alias("partner_item_id"), F.col("n").alias("n_partner")), "partner_item_id")
+                  .crossJoin(F.broadcast(baskets.agg(F.count("*").cast("decimal(19,0)").alias("n_all")))))
+    together = F.col("baskets_together").cast("decimal(19,0)")
+    order = Window.partitionBy("item_id").orderBy(F.col("baskets_together").desc(), "partner_item_id")
+    ranked = known.filter(together * F.col("n_all") > F.col("n_item") * F.col("n_partner")).withColumn("rank", F.row_number().over(order))
+    n_item, n_partner, n_all = (F.col(c).cast("double") for c in ("n_item", "n_partner", "n_all"))
+    return ranked.filter(F.col("rank") <= partners).select(
+        "item_id", "rank", "partner_item_id", "baskets_together", (F.col("baskets_together") / n_item).alias("confidence"),
+        (F.col("baskets_together") * n_all / (n_item * n_partner)).alias("lift"))

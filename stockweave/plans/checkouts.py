@@ -133,3 +133,8 @@ def bounded_checkout_scan(spark: SparkSession, data_dir: str, as_of: dt.datetime
 
 def authorization_void_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.authorization_audit(_txn(spark, data_dir))
+
+
+def cross_sell_partners(spark: SparkSession, data_dir: str, partners: int = 5) -> DataFrame:
+    """The products most often bought with each product, beyond chance."""
+    return A.cross_sell_partners(_txn(spark, data_dir), partners)
