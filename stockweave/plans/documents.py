@@ -200,7 +200,8 @@ def product_category_classify(spark: SparkSession, data_dir: str, categories: li
 
 def incident_prompt_assembly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prompt rows for a downstream model: each user message joined to the
-    warranty manual nearest to it, filled into a fixed template."""
+    warranty manual nearest to it, filled into a fixed template. A message
+    without text has no manual; its prompt says so with empty fields."""
     p = _products(spark, data_dir)
     manuals = (D.consolidate_text(D.extract_fields(p))
                .select("product_id", "product_name", F.col("extracted_full_content").alias("manual"))
@@ -208,7 +209,8 @@ def incident_prompt_assembly(spark: SparkSession, data_dir: str) -> DataFrame:
     manuals = D.embed(manuals, "manual")
     msgs = event_view(load(spark, data_dir, "agent_events"), "USER_MESSAGE").select("event_id", "session_id", "text")
     hits = D.search(manuals, "manual_id", D.embed(msgs, "text"), "event_id", k=1)
-    j = hits.join(msgs, "event_id").join(manuals.select("manual_id", "product_id", "product_name", "manual"), "manual_id")
+    j = (msgs.join(hits, "event_id", "left")
+             .join(manuals.select("manual_id", "product_id", "product_name", "manual"), "manual_id", "left"))
     prompt = D.fill_template(PROMPT_TEMPLATE, {c: F.col(c) for c in
                                                ["event_id", "session_id", "text", "product_id", "product_name", "manual"]})
     return j.select("event_id", "session_id", "product_id", "distance", prompt.alias("prompt"))

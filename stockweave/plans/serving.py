@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockweave.operators import alerts as R
 from stockweave.operators import serving as S
 from stockweave.plans.alerts import consolidated_alerts, default_as_of, routed_scores
 from stockweave.plans.common import busiest, load
@@ -53,4 +54,10 @@ def enriched_transaction_upsert(spark: SparkSession, data_dir: str) -> DataFrame
 def recent_flagged_transactions(spark: SparkSession, data_dir: str,
                                 as_of: dt.datetime | None = None, minutes: int = 10) -> DataFrame:
     as_of = as_of or default_as_of(spark, data_dir)
-    return S.recent_flagged(enriched_transaction_upsert(spark, data_dir), as_of, minutes)
+    txns, scores = load(spark, data_dir, "pos_txn"), load(spark, data_dir, "txn_scores")
+    # Alerts of the span depend on the hour before it at most, so older checkouts are not read.
+    hour = txns.filter(R.in_period(F.col("event_timestamp"), as_of, minutes=minutes + 60))
+    recent = hour.filter(R.in_period(F.col("event_timestamp"), as_of, minutes=minutes))
+    abuse = R.abuse_alerts(R.route_cashier_scores(R.cashier_trailing_features(hour), scores))
+    alerts = R.consolidate_alerts(R.order_anomaly_alerts(recent, scores), abuse)
+    return S.recent_flagged(S.enrich_transactions(S.export_transactions(recent), S.export_alerts(alerts)), as_of, minutes)

@@ -10,7 +10,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -20,6 +20,7 @@ from stockweave.operators import alerts as R
 from stockweave.operators import graph as G
 from stockweave.functions.columns import utc_date
 from stockweave.operators import ingest as I
+from stockweave.operators.common import latest_per_key
 from stockweave.sources.sinks import _jvm_fs, path_exists
 
 
@@ -93,15 +94,22 @@ def expired_bronze_days(spark: SparkSession, target: str, as_of: dt.date, days:
     return [r[0] for r in old.select("ingest_day").distinct().orderBy("ingest_day").collect()]
 
 
+def _total_before(spark: SparkSession, table: str, batch_id: int, total: Column) -> int:
+    """Messages in earlier batches, by an aggregate over what they wrote."""
+    if not path_exists(spark, table):
+        return 0
+    return spark.read.parquet(table).filter(F.col("batch") < batch_id).agg(total).first()[0] or 0
+
+
 def start_checkout_conform(spark: SparkSession, source: str, silver: str, gold: str, checkpoint: str,
                            available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
     """Typed rows per landed message, appended to a silver table and to a
-    gold table of rows with a business date; one write per batch id each."""
-    df = I.conform_message(I.with_row_position(
-        spark.readStream.schema(I.BRONZE_SCHEMA).parquet(source).select("*", "_metadata")))
+    gold table of rows with a business date; one write per batch id each.
+    ``row_num`` goes on from the batches before."""
+    df = spark.readStream.schema(I.BRONZE_SCHEMA).parquet(source).select("*", "_metadata")
 
     def sink(batch: DataFrame, batch_id: int):
-        batch.persist()
+        batch = I.conform_message(I.number_rows(batch, _total_before(spark, silver, batch_id, F.max("row_num") + 1))).persist()
         batch.write.mode("overwrite").parquet(f"{silver}/batch={batch_id}")
         batch.filter(F.col("business_date").isNotNull()).write.mode("overwrite").parquet(f"{gold}/batch={batch_id}")
         batch.unpersist()
@@ -116,11 +124,10 @@ def start_feed_validation(spark: SparkSession, source: str, silver: str, dead_le
     silver table, failures with the raw payload and reasons to the dead-
     letter table, and the batch's dead-letter rate (alarm above 0.1%) to a
     report table."""
-    df = I.validate_feed(I.with_row_position(
-        spark.readStream.schema(I.BRONZE_SCHEMA).parquet(source).select("*", "_metadata")))
+    df = spark.readStream.schema(I.BRONZE_SCHEMA).parquet(source).select("*", "_metadata")
 
     def sink(batch: DataFrame, batch_id: int):
-        batch.persist()
+        batch = I.validate_feed(I.number_rows(batch, _total_before(spark, report, batch_id, F.sum("messages")))).persist()
         batch.filter("is_valid").drop("violations", "is_valid", "_metadata").write.mode("overwrite") \
             .parquet(f"{silver}/batch={batch_id}")
         (batch.filter(~F.col("is_valid"))
@@ -141,14 +148,15 @@ def start_replay_dedup(spark: SparkSession, source: str, target: str, checkpoint
 
     Replays within ``delay`` are dropped by the stream's state. Later ones meet
     the checkouts already written for their event day, so no replay is too late
-    and the state stays small."""
+    and the state stays small. A batch reads the keys of its own days only."""
     keys = ["store_id", "transaction_id"]
     day = F.coalesce(utc_date(F.col("event_timestamp")), F.lit(dt.date(1970, 1, 1)))
     df = I.drop_replays(read_appends(spark, source), delay=delay).withColumn("event_day", day)
 
     def sink(batch: DataFrame, batch_id: int):
         if path_exists(spark, target):
-            known = spark.read.parquet(target).filter(F.col("batch") < batch_id).select("event_day", *keys)
+            days = [r[0] for r in batch.select("event_day").distinct().collect()]  # a calendar's worth at most
+            known = spark.read.parquet(target).filter((F.col("batch") < batch_id) & F.col("event_day").isin(days)).select("event_day", *keys)
             same = [F.col(f"new.{c}").eqNullSafe(F.col(f"known.{c}")) for c in ["event_day", *keys]]
             batch = batch.alias("new").join(known.alias("known"), same, "left_anti")
         (batch.withColumn("batch", F.lit(batch_id)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -390,9 +398,10 @@ def read_enriched(spark: SparkSession, target: str) -> DataFrame:
 
 def start_embedding_refresh(spark: SparkSession, source: str, key: str, text_col: str, store: str,
                             checkpoint: str, available_now: bool = True,
-                            processing_time: str | None = None) -> StreamingQuery:
-    """Keep stored embeddings current as document rows are appended: each
-    micro-batch embeds only rows whose text hash is not stored yet and
+                            processing_time: str | None = None, updated_col: str = "updated_at") -> StreamingQuery:
+    """Keep stored embeddings current as document rows are appended: of several
+    versions of a key in a micro-batch the last updated counts. Each batch
+    embeds only rows whose text hash is not stored yet and
     appends them under its batch id; :func:`current_embeddings` reads the
     newest vector per key."""
     from stockweave.operators.documents import refresh_embeddings
@@ -400,7 +409,7 @@ def start_embedding_refresh(spark: SparkSession, source: str, key: str, text_col
     def sink(batch: DataFrame, batch_id: int):
         # A batch that runs again must not meet its own earlier output.
         existing = current_embeddings(spark, store, key, before=batch_id) if path_exists(spark, store) else None
-        latest = batch.dropDuplicates([key, text_col])
+        latest = latest_per_key(batch, [key], [updated_col, text_col], [])
         fresh = refresh_embeddings(latest, existing, key, text_col).filter("refreshed")
         fresh.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(f"{store}/batch={batch_id}")
     w = read_appends(spark, source).writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)

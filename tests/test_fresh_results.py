@@ -9,8 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stockweave.operators import graph, ingest, telemetry
-from stockweave.plans import documents, governance, inventory
-from stockweave.sources import sinks
+from stockweave.plans import documents, governance, inventory, serving
 from stockweave.streaming import jobs
 
 
@@ -114,3 +113,16 @@ def test_nightly_job_modes_and_catalog_tables(spark, small, scratch):
     assert seen == [(1, True, 1), (1, True, 2), (0, None, 2), (1, True, 1)]
     with pytest.raises(Exception, match="already exists"):
         inventory.nightly_job_report(spark, "retail_nightly", target, write_mode="error")
+
+
+def test_recently_flagged_reads_the_same_from_the_whole_history(spark, small):
+    whole = serving.enriched_transaction_upsert(spark, small).persist()
+    for as_of in [r[0] for r in whole.filter("cashier_promo_abuse.is_cashier_promo_abuse").select("cashier_promo_abuse.cashier_promo_abuse_alert_ts").limit(2).collect()]:
+        want = serving.S.recent_flagged(whole, as_of, 600).collect()
+        assert want and sorted(map(tuple, serving.recent_flagged_transactions(spark, small, as_of, 600).collect())) == sorted(map(tuple, want))
+
+
+def test_messages_without_text_keep_their_prompt(spark, small):
+    prompts = documents.incident_prompt_assembly(spark, small).select("event_id", "prompt").collect()
+    asked = spark.read.parquet(f"{small}/agent_events.parquet").filter("event_type = 'USER_MESSAGE'").select("event_id").distinct().count()
+    assert len(prompts) == len({r.event_id for r in prompts}) == asked and all(r.prompt for r in prompts)

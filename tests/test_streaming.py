@@ -64,7 +64,7 @@ def test_feed_validation_routes_every_row_once(spark, small, scratch):
         J.start_feed_validation(spark, src, silver, dead, rep, ck).awaitTermination()
     n_valid, n_dead = spark.read.parquet(silver).count(), spark.read.parquet(dead).count()
     assert n_valid + n_dead == bronze.count()
-    batch = I.validate_feed(I.with_row_position(spark.read.parquet(src).select("*", "_metadata")))
+    batch = I.validate_feed(I.number_rows(spark.read.parquet(src).select("*", "_metadata")))
     assert n_dead == batch.filter(~F.col("is_valid")).count()
     r = spark.read.parquet(rep).agg(F.sum("dead_letters"), F.sum("messages")).first()
     assert r[0] == n_dead and r[1] == bronze.count()
@@ -173,13 +173,15 @@ def test_enrichment_log_either_order(spark, small, scratch):
 
 
 def test_live_embedding_refresh(spark, small, scratch):
-    products = spark.read.parquet(f"{small}/products.parquet").select("product_id", "warranty_text")
+    products = spark.read.parquet(f"{small}/products.parquet").select("product_id", "warranty_text", "updated_at")
     src, store, ck = f"{scratch}/src", f"{scratch}/store", f"{scratch}/ck"
     products.coalesce(1).write.parquet(src)
     J.start_embedding_refresh(spark, src, "product_id", "warranty_text", store, ck).awaitTermination()
     first = spark.read.parquet(store).count()
-    # made-up text change for one product, appended as a new row
-    changed = products.limit(1).withColumn("warranty_text", F.lit("PRODUCT: Changed\nBRAND: B"))
+    # made-up text changes for one product, appended as new rows; the last update counts
+    changed = products.orderBy("product_id").limit(1).select("product_id", F.explode(F.lit([1, 2])).alias("n")).select(
+        "product_id", F.when(F.col("n") == 2, "PRODUCT: Changed\nBRAND: B").otherwise("PRODUCT: Older").alias("warranty_text"),
+        F.timestamp_seconds(F.lit(2_000_000_000) + F.col("n")).alias("updated_at"))
     changed.coalesce(1).write.mode("append").parquet(src)
     J.start_embedding_refresh(spark, src, "product_id", "warranty_text", store, ck).awaitTermination()
     assert spark.read.parquet(store).count() == first + 1
@@ -192,11 +194,12 @@ def test_live_embedding_refresh(spark, small, scratch):
 def test_checkout_conform_stream_equals_batch(spark, small, scratch):
     bronze = spark.read.parquet(f"{small}/pos_bronze.parquet")
     src, silver, gold, ck = (f"{scratch}/{x}" for x in ("src", "silver", "gold", "ck"))
-    bronze.coalesce(1).write.parquet(src)
-    for _ in range(2):
+    for _ in range(2):  # rows are numbered on through the batches
+        bronze.coalesce(1).write.mode("append").parquet(src)
         J.start_checkout_conform(spark, src, silver, gold, ck).awaitTermination()
-    batch = I.conform_message(I.with_row_position(spark.read.parquet(src).select("*", "_metadata")))
-    _same_rows(spark.read.parquet(silver).drop("batch"), batch)
+    assert [r[0] for r in spark.read.parquet(silver).select("row_num").orderBy("row_num").collect()] == list(range(2 * bronze.count()))
+    batch = I.conform_message(I.number_rows(spark.read.parquet(src).select("*", "_metadata")))
+    _same_rows(spark.read.parquet(silver).drop("batch", "row_num"), batch.drop("row_num"))
     assert spark.read.parquet(gold).count() == batch.filter("business_date IS NOT NULL").count()
 
 
