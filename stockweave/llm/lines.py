@@ -9,8 +9,7 @@ by hash; each shard becomes a minimal perfect hash (levels of bits, see
 ``LineIndex``) over compact arrays of fingerprints, counts and largest ids.
 Documents send the hashes of their lines, not the lines, to the shards, where
 they are looked up in whole batches. A shard that is asked for more than
-``PROBES`` lines, because of some line that is everywhere, is copied, and the
-documents spread over its copies.
+``PROBES`` lines is copied, and the documents spread over its copies.
 
 Defined cases: null and empty texts are one empty line; every row counts as a
 document of its own, also when ids repeat; with equal largest ids all of those
@@ -25,7 +24,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -33,6 +32,7 @@ from stockweave.session import shared_folder
 
 SHARD_KEYS = 500_000
 PROBES = 2_000_000
+LEVELS = 40
 SPACE = b" \t\n\x0b\f\r"
 _NO_ID = -2**63
 
@@ -69,14 +69,18 @@ def counted(min_chars: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.
 
 
 class LineIndex:
-    """Minimal perfect hash of distinct 64-bit keys.
+    """Minimal perfect hash of distinct pairs of a 64-bit key and a print.
 
     On each level, keys that are alone at their hashed bit take it; the others
     go on to the next level. A key's place is the number of bits set before its
-    own. ``prints`` tell keys of the index from all others."""
-
-    def __init__(self, levels: list[np.ndarray], prints: np.ndarray, counts: np.ndarray, tops: np.ndarray):
-        self.levels, self.prints, self.counts, self.tops = levels, prints, counts, tops
+    own. ``prints`` tell keys of the index from all others. Pairs with the same
+    key are never alone; what is left after ``LEVELS`` (``rest``) takes the last
+    places and is looked up by key and print."""
+
+    def __init__(self, levels: list[np.ndarray], rest: np.ndarray, prints: np.ndarray, counts: np.ndarray, tops: np.ndarray):
+        self.levels, self.rest, self.prints, self.counts, self.tops = levels, rest, prints, counts, tops
+        first = len(prints) - len(rest)
+        self.last = {pair: place for place, pair in enumerate(zip(rest.tolist(), prints[first:].tolist()), first)}
         sums = np.cumsum([0, *[int(x.sum()) for x in levels]])
         self.ranks = [np.cumsum(x, dtype=np.int64) - 1 + s for x, s in zip(levels, sums)]
 
@@ -87,20 +91,16 @@ class LineIndex:
 
     @classmethod
     def build(cls, keys: np.ndarray, prints: np.ndarray, counts: np.ndarray, tops: np.ndarray) -> LineIndex:
-        levels, left = [], keys
-        while len(left):
-            at = cls.bit(left, len(levels), 2 * len(left))
+        levels, left = [], np.arange(len(keys))
+        while len(left) and len(levels) < LEVELS:
+            at = cls.bit(keys[left], len(levels), 2 * len(left))
             alone = np.bincount(at.astype(np.int64), minlength=2 * len(left)) == 1
             levels.append(alone)
             left = left[~alone[at]]
-        index = cls(levels, prints, counts, tops)
-        place = index.places(keys)
-        for name in ("prints", "counts", "tops"):
-            values = getattr(index, name)
-            ordered = np.empty_like(values)
-            ordered[place] = values
-            setattr(index, name, ordered)
-        return index
+        place = cls(levels, keys[:0], prints, counts, tops).places(keys)
+        place[left] = np.arange(len(keys) - len(left), len(keys))
+        order = np.argsort(place)
+        return cls(levels, keys[left], prints[order], counts[order], tops[order])
 
     def places(self, keys: np.ndarray) -> np.ndarray:
         place = np.full(len(keys), -1, np.int64)
@@ -115,25 +115,27 @@ class LineIndex:
     def find(self, keys: np.ndarray, prints: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Which keys are in the index, with their counts and largest ids."""
         place = self.places(keys)
+        for i in np.flatnonzero(np.isin(keys, self.rest)) if self.last else ():
+            place[i] = self.last.get((int(keys[i]), int(prints[i])), -1)
         known = (place >= 0) & (self.prints[place] == prints) if len(self.prints) else np.zeros(len(keys), bool)
         return known, self.counts[place[known]], self.tops[place[known]]
 
     def pack(self) -> list:
         return [[len(x) for x in self.levels], b"".join(np.packbits(x).tobytes() for x in self.levels),
-                self.prints.tobytes(), self.counts.tobytes(), self.tops.tobytes()]
+                self.rest.tobytes(), self.prints.tobytes(), self.counts.tobytes(), self.tops.tobytes()]
 
     @classmethod
-    def unpack(cls, sizes: list[int], bits: bytes, prints: bytes, counts: bytes, tops: bytes) -> LineIndex:
+    def unpack(cls, sizes: list[int], bits: bytes, rest: bytes, prints: bytes, counts: bytes, tops: bytes) -> LineIndex:
         levels, at = [], 0
         for size in sizes:
             levels.append(np.unpackbits(np.frombuffer(bits, np.uint8, -(-size // 8), at), count=size).astype(bool))
             at += -(-size // 8)
-        return cls(levels, np.frombuffer(prints, np.int64), np.frombuffer(counts, np.int32), np.frombuffer(tops, np.int64))
+        return cls(levels, np.frombuffer(rest, np.int64), np.frombuffer(prints, np.int64), np.frombuffer(counts, np.int32), np.frombuffer(tops, np.int64))
 
 
 def _index_rows(group: pd.DataFrame) -> pd.DataFrame:
     index = LineIndex.build(*(group[c].to_numpy() for c in ("high", "low")), group["n"].clip(upper=2**31 - 1).to_numpy(np.int32), group["top"].to_numpy())
-    return pd.DataFrame([[int(group["shard"].iloc[0]), *index.pack()]], columns=["shard", "sizes", "bits", "prints", "counts", "tops"])
+    return pd.DataFrame([[int(group["shard"].iloc[0]), *index.pack()]], columns=["shard", "sizes", "bits", "rest", "prints", "counts", "tops"])
 
 
 def probing(min_chars: int, copies: list[int]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -168,7 +170,7 @@ def answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for start, end in zip(cuts := np.flatnonzero(np.diff(parts, prepend=-1)), [*cuts[1:], len(parts)]):
             rows = batch.slice(start, end - start)
             if rows["sizes"][0].is_valid:
-                index = LineIndex.unpack(*(rows[c][0].as_py() for c in ("sizes", "bits", "prints", "counts", "tops")))
+                index = LineIndex.unpack(*(rows[c][0].as_py() for c in ("sizes", "bits", "rest", "prints", "counts", "tops")))
                 index_part, rows = parts[start], rows.slice(1)
             if index_part == parts[start] and len(rows):
                 known, _, tops = index.find(rows["high"].to_numpy(), rows["low"].to_numpy())
@@ -192,15 +194,17 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5,
     n_lines (before) and n_dropped."""
     shared_folder(docs.sparkSession)
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("content"))
+    seen = Observation()
     repeated = (rows.mapInArrow(counted(min_chars), "high bigint, low bigint, n bigint, top bigint")
                     .groupBy("high", "low").agg(F.sum("n").alias("n"), F.max("top").alias("top"))
-                    .filter(F.col("n") >= min_docs).checkpoint())
+                    .observe(seen, F.sum("n").alias("lines")).filter(F.col("n") >= min_docs).checkpoint())
     shards = -(-repeated.count() // shard_keys) or 1
     keys = repeated.withColumn("shard", F.pmod("high", F.lit(shards)).cast("int"))
     loads = {r["shard"]: r["n"] for r in keys.groupBy("shard").agg(F.sum("n").alias("n")).collect()}
-    copies = [max(1, -(-loads.get(s, 0) // probes)) for s in range(shards)]
+    others = (seen.get["lines"] or 0) // shards  # lines that are not repeated ask as well
+    copies = [-(-(loads.get(s, 0) + others + 1) // probes) for s in range(shards)]
     first = F.element_at(F.lit([int(x) for x in np.cumsum([0, *copies[:-1]])]), F.col("shard") + 1)
-    index = (keys.groupBy("shard").applyInPandas(_index_rows, "shard int, sizes array<int>, bits binary, prints binary, counts binary, tops binary")
+    index = (keys.groupBy("shard").applyInPandas(_index_rows, "shard int, sizes array<int>, bits binary, rest binary, prints binary, counts binary, tops binary")
                  .select("*", F.explode(F.sequence(first, first + F.element_at(F.lit(copies), F.col("shard") + 1) - 1)).alias("part")).drop("shard"))
     asked = rows.mapInArrow(probing(min_chars, copies), "part int, high bigint, low bigint, id bigint, print bigint, line int")
     dropped = (index.unionByName(asked, allowMissingColumns=True).repartition("part").sortWithinPartitions("part", F.col("sizes").isNull())

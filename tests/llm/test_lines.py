@@ -35,6 +35,15 @@ def test_index_is_minimal_and_perfect():
     assert not index.find(keys, prints + 1)[0].any()
 
 
+def test_index_takes_equal_keys_with_other_prints():
+    keys = np.array([7, 7, 7, 8, 9, 9], np.int64)  # as if the first halves of some hashes were equal
+    prints = np.array([1, 2, 3, 1, 1, 5], np.int64)
+    index = LineIndex.unpack(*LineIndex.build(keys, prints, np.arange(6, dtype=np.int32), keys * 10).pack())
+    known, counts, tops = index.find(keys, prints)
+    assert known.all() and counts.tolist() == [0, 1, 2, 3, 4, 5] and (tops == keys * 10).all()
+    assert not index.find(np.array([7, 9, 10]), np.array([4, 2, 1]))[0].any()
+
+
 @pytest.mark.parametrize("shard_keys,probes", [(500_000, 2_000_000), (5, 20)])
 def test_lines_equal_dictionary(spark, shard_keys, probes):
     """Small shards and probe limits make several shards with copies."""
