@@ -17,6 +17,7 @@ their text; an empty table gives an empty one; other columns are not kept.
 from __future__ import annotations
 
 import os
+import unicodedata
 import uuid
 import zlib
 from collections.abc import Callable, Iterator
@@ -42,6 +43,12 @@ _SEGMENT_SQL = ("part int, segment int, n_ids bigint, doc_ids array<bigint>, len
                 "blocks array<struct<ids:int,checksum:bigint,code:binary>>")
 
 
+def _ends_in_letter(word: str) -> bool:
+    """Whether the last letter stays one in lower case: that of "İ" gets a mark
+    of its own, which would go with a full stop."""
+    return unicodedata.normalize("NFC", word[-1:].lower())[-1:].isalpha()
+
+
 class WordEncoder:
     """Ids of a text under a vocabulary in which no token spans white space."""
 
@@ -51,6 +58,7 @@ class WordEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
         self.tokenizer, self.words = Tokenizer.from_file(path), {"": b""}
+        self.closes = np.array([self.tokenizer.id_to_token(i).endswith("</w>") for i in range(self.tokenizer.get_vocab_size())])
 
     @classmethod
     def load(cls, path: str) -> WordEncoder:
@@ -59,13 +67,26 @@ class WordEncoder:
             cls._loaded[path] = cls(path)
         return cls._loaded[path]
 
+    def _encode(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, "<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
     def _learn(self, new: set[str]) -> None:
         """Encode words that are not known yet. A closing full stop or comma
-        after a letter is a token of its own, so the word before it will do."""
-        closed = {w for w in new if w[-1] in ".," and w[-2:-1].isalpha()}
-        plain = list((new - closed | {w[:-1] for w in closed} | {".", ","}) - self.words.keys())
-        found = self.tokenizer.encode_batch_fast(plain, add_special_tokens=False)
-        self.words.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(plain, found))
+        after a letter is a token of its own, so the word before it will do.
+        Words of letters are encoded together, and told apart by the tokens that
+        close a word, unless one of them holds several."""
+        closed = {w for w in new if w[-1] in ".," and _ends_in_letter(w[:-1])}
+        plain = (new - closed | {w[:-1] for w in closed} | {".", ","}) - self.words.keys()
+        words, others = [w for w in plain if w.isalpha()], [w for w in plain if not w.isalpha()]
+        groups = [words[i:i + 100] for i in range(0, len(words), 100)]
+        for group, ids in zip(groups, self._encode([" ".join(group) for group in groups])):
+            ends = (4 * np.flatnonzero(self.closes[ids]) + 4).tolist()
+            if len(ends) == len(group):
+                flat = ids.tobytes()
+                self.words.update((w, flat[a:b]) for w, a, b in zip(group, [0, *ends], ends))
+            else:
+                others += group
+        self.words.update((w, ids.tobytes()) for w, ids in zip(others, self._encode(others)))
         self.words.update((w, self.words[w[:-1]] + self.words[w[-1]]) for w in closed)
 
     def ids(self, texts: list[str]) -> list[np.ndarray]:

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from stockweave.llm.coder import decode_ids, encode_ids
-from stockweave.llm.tokens import read_index, read_tokens, write_tokens
+from stockweave.llm.tokens import WordEncoder, read_index, read_tokens, write_tokens
 
 VOCABULARY = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json")
 
@@ -51,3 +51,12 @@ def test_empty_table(spark):
     path = tempfile.mkdtemp(prefix="stockweave-run-") + "/tokens"
     write_tokens(spark.createDataFrame([], "doc_id bigint, text string"), path, VOCABULARY)
     assert read_index(spark, path).count() == 0
+
+
+def test_words_get_the_ids_of_the_tokenizer():
+    from tokenizers import Tokenizer
+    rng, encoder, plain = random.Random(6), WordEncoder(VOCABULARY), Tokenizer.from_file(VOCABULARY)
+    parts = [*"aBzé.,'-1", "İ", "İ.", "ß", "ŉ", "יִ", "中", " ", " ", " ", "\n", "don't", "it's", "<|endoftext|>"]
+    texts = ["", "İ.", "AYDINLIĞI, İ, ", *["".join(rng.choices(parts, k=rng.randint(1, 15))) for _ in range(6000)]]
+    for _ in range(2):  # the second time from memory
+        assert [x.tolist() for x in encoder.ids(texts)] == [plain.encode(t, add_special_tokens=False).ids for t in texts]
