@@ -6,11 +6,11 @@ predictions share the coding interval of the next id:
 
 * order 2: the id that last followed the two ids before,
 * order 1: the id that last followed the id before,
-* order 0: the ids seen lately, one in each of ``RECENT`` slots,
+* order 0: how often each id occurs in the whole sequence, a table that is kept
+  beside the blocks.
 
-and what remains is spread over all ids. The shares follow how often each
-prediction was right so far in the block. All blocks of a call advance together,
-one id each per step, as numpy vectors.
+The shares follow how often each prediction was right so far in the block. All
+blocks of a call advance together, one id each per step, as numpy vectors.
 """
 
 from __future__ import annotations
@@ -21,63 +21,70 @@ import numpy as np
 
 BLOCK_IDS = 1024
 MAX_ID = 1 << 16
-RECENT = 256
 CONTEXTS = 512
 _BITS = 24
-_SPREAD = 1 << 20  # least share of the interval, of 1 << _BITS, for ids that nothing predicts
+_COUNT_BITS = 18  # the counts of order 0 add up to 1 << _COUNT_BITS
+_LEAST = 1 << 20  # least share of the interval, of 1 << _BITS, for order 0
 _WORD = np.uint64(32)
 _LOW = np.uint64(0xFFFFFFFF)
 
 
+def scaled_counts(ids: np.ndarray) -> np.ndarray:
+    """How often each id occurs, scaled to a fixed sum; at least one each."""
+    counts = np.bincount(ids)
+    found = counts > 0
+    scaled = found + counts * ((1 << _COUNT_BITS) - int(found.sum())) // len(ids)
+    scaled[counts.argmax()] += (1 << _COUNT_BITS) - scaled.sum()
+    return scaled
+
+
 class _Model:
     """The predictions for the next id of every block, and their shares."""
 
-    def __init__(self, blocks: int):
-        self.two = np.zeros(blocks * CONTEXTS, np.uint16)
-        self.one = np.zeros(blocks * CONTEXTS, np.uint16)
-        self.recent = np.zeros(blocks * RECENT, np.uint16)
-        self.row, self.recent_row = np.arange(blocks) * CONTEXTS, np.arange(blocks) * RECENT
-        self.hits = np.ones((4, blocks), np.int64)
+    def __init__(self, blocks: int, counts: np.ndarray):
+        self.ends = np.cumsum(counts)
+        self.starts = self.ends - counts
+        self.two, self.one = np.zeros(blocks * CONTEXTS, np.uint16), np.zeros(blocks * CONTEXTS, np.uint16)
+        self.row = np.arange(blocks) * CONTEXTS
+        self.hits_two, self.hits_one = np.ones(blocks, np.int64), np.ones(blocks, np.int64)
         self.last = self.before = np.zeros(blocks, np.int64)
-        self.seen = 4
+        self.seen = 16
 
     def predict(self) -> None:
-        self.at_two = self.row + ((self.last * 40_503 + self.before * 30_011 >> 4) & CONTEXTS - 1)
-        self.at_one = self.row + ((self.last * 40_503 >> 6) & CONTEXTS - 1)
-        self.by_two, self.by_one = self.two[self.at_two].astype(np.int64), self.one[self.at_one].astype(np.int64)
-        share = ((1 << _BITS) - _SPREAD) // self.seen
-        self.end_two = self.hits[0] * share
-        self.end_one = self.end_two + self.hits[1] * share
-        self.slot = self.hits[2] * share // RECENT
-        self.end_recent = self.end_one + self.slot * RECENT
-        self.each = (1 << _BITS) - self.end_recent >> 16
+        mixed = self.last * 40_503
+        self.at_two = self.row + (mixed + self.before * 30_011 >> 4 & CONTEXTS - 1)
+        self.at_one = self.row + (mixed >> 6 & CONTEXTS - 1)
+        self.by_two, self.by_one = self.two[self.at_two], self.one[self.at_one]
+        share = ((1 << _BITS) - _LEAST) // self.seen
+        self.end_two = self.hits_two * share
+        self.end_one = self.end_two + self.hits_one * share
+        self.rest = (1 << _BITS) - self.end_one
 
     def interval(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Start and width of the ids' parts of the interval."""
-        slots = ids * 40_503 >> 5 & RECENT - 1
-        start, width = self.end_recent + ids * self.each, self.each.copy()
-        self.kind = np.full(len(ids), 3)
-        for kind, hit, at, wide in ((2, self.recent[self.recent_row + slots] == ids, self.end_one + slots * self.slot, self.slot),
-                                    (1, self.by_one == ids, self.end_two, self.end_one - self.end_two),
-                                    (0, self.by_two == ids, np.int64(0), self.end_two)):
-            np.copyto(start, at, where=hit)
-            np.copyto(width, wide, where=hit)
-            self.kind[hit] = kind
-        return start, width
-
-    def find(self, point: np.ndarray) -> np.ndarray:
-        """The ids whose parts of the interval hold ``point``."""
-        ids = np.minimum((point - self.end_recent) // self.each, MAX_ID - 1)
-        recent = self.recent[self.recent_row + np.clip((point - self.end_one) // self.slot, 0, RECENT - 1)]
-        np.copyto(ids, recent, where=point < self.end_recent)
+        self.is_two = self.by_two == ids
+        self.is_one = (self.by_one == ids) & ~self.is_two
+        start = self.end_one + (self.starts[ids] * self.rest >> _COUNT_BITS)
+        end = self.end_one + (self.ends[ids] * self.rest >> _COUNT_BITS)
+        np.copyto(start, self.end_two, where=self.is_one)
+        np.copyto(end, self.end_one, where=self.is_one)
+        np.copyto(start, 0, where=self.is_two)
+        np.copyto(end, self.end_two, where=self.is_two)
+        return start, end - start
+
+    def find(self, point: np.ndarray, owners: np.ndarray) -> np.ndarray:
+        """The ids whose parts of the interval hold ``point``; ``owners`` has
+        the id of every count of order 0."""
+        counted = ((np.maximum(point - self.end_one, 0) + 1 << _COUNT_BITS) - 1) // self.rest
+        ids = owners[counted]
         np.copyto(ids, self.by_one, where=point < self.end_one)
         np.copyto(ids, self.by_two, where=point < self.end_two)
         return ids
 
     def learn(self, ids: np.ndarray) -> None:
         self.two[self.at_two] = self.one[self.at_one] = ids
-        self.recent[self.recent_row + (ids * 40_503 >> 5 & RECENT - 1)] = ids
-        self.hits[self.kind, np.arange(len(ids))] += 1
+        self.hits_two += self.is_two
+        self.hits_one += self.is_one
         self.before, self.last = self.last, ids
         self.seen += 1
 
@@ -105,10 +112,11 @@ class _Range:
         return low >> _WORD
 
 
-def encode_ids(ids: np.ndarray) -> list[tuple[int, int, bytes]]:
-    """Blocks (number of ids, checksum, code) of a sequence of ids."""
+def encode_ids(ids: np.ndarray) -> tuple[bytes, list[tuple[int, int, bytes]]]:
+    """The packed counts of a sequence of ids, and its blocks (number of ids,
+    checksum, code)."""
     if not len(ids):
-        return []
+        return b"", []
     if ids.max() >= MAX_ID:
         raise ValueError(f"ids must be below {MAX_ID}")
     blocks = -(-len(ids) // BLOCK_IDS)
@@ -117,7 +125,9 @@ def encode_ids(ids: np.ndarray) -> list[tuple[int, int, bytes]]:
     table[:len(ids)] = ids
     table = np.ascontiguousarray(table.reshape(blocks, steps).T)
     words, ends = np.zeros((blocks, steps + 2), "<u4"), np.zeros(blocks, np.int64)
-    model, bounds = _Model(blocks), _Range(blocks)
+    # What fills up the last block must have a count too.
+    counts = scaled_counts(table.ravel())
+    model, bounds = _Model(blocks, counts), _Range(blocks)
     for step in table:
         model.predict()
         due = bounds.narrow(*model.interval(step))
@@ -128,11 +138,12 @@ def encode_ids(ids: np.ndarray) -> list[tuple[int, int, bytes]]:
     rows = np.arange(blocks)
     words[rows, ends], words[rows, ends + 1] = bounds.low >> _WORD, bounds.low & _LOW
     own = [ids[i:i + steps] for i in range(0, len(ids), steps)]
-    return [(len(x), zlib.crc32(x.astype("<u4").tobytes()), w[:e + 2].tobytes()) for x, w, e in zip(own, words, ends)]
+    coded = [(len(x), zlib.crc32(x.astype("<u4").tobytes()), w[:e + 2].tobytes()) for x, w, e in zip(own, words, ends)]
+    return zlib.compress(counts.astype("<u4").tobytes()), coded
 
 
-def decode_ids(coded: list[tuple[int, int, bytes]]) -> np.ndarray:
-    """The ids of consecutive blocks; a damaged block raises ``ValueError``."""
+def decode_ids(counts: bytes, coded: list[tuple[int, int, bytes]]) -> np.ndarray:
+    """The ids of some consecutive blocks; a damaged one raises ``ValueError``."""
     if not coded:
         return np.zeros(0, np.int64)
     blocks, steps = len(coded), max(n for n, _, _ in coded)
@@ -141,17 +152,19 @@ def decode_ids(coded: list[tuple[int, int, bytes]]) -> np.ndarray:
     for row, (_, _, code) in zip(words, coded):
         row[:len(code) // 4] = np.frombuffer(code[:len(code) // 4 * 4], "<u4")
     point, ends = words[:, 0] << _WORD | words[:, 1], np.full(blocks, 2)
-    model, bounds, table = _Model(blocks), _Range(blocks), np.empty((steps, blocks), np.int64)
+    scaled = np.frombuffer(zlib.decompress(counts), "<u4").astype(np.int64)
+    owners = np.repeat(np.arange(len(scaled)), scaled)
+    model, bounds, table = _Model(blocks, scaled), _Range(blocks), np.empty((steps, blocks), np.int64)
     for step in table:
         model.predict()
         unit = bounds.width >> np.uint64(_BITS)
         at = np.minimum((point - bounds.low) // unit, np.uint64((1 << _BITS) - 1)).astype(np.int64)
-        step[:] = model.find(at)
+        step[:] = model.find(at, owners)
         due = bounds.narrow(*model.interval(step))
         bounds.shift(due)
         point[due] = point[due] << _WORD | words[due, ends[due]]
         ends[due] += 1
-        model.learn(step.copy())
+        model.learn(step)
     found = [ids[:n] for ids, (n, _, _) in zip(table.T, coded)]
     for i, (ids, (_, checksum, _)) in enumerate(zip(found, coded)):
         if zlib.crc32(ids.astype("<u4").tobytes()) != checksum:

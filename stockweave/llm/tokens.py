@@ -2,9 +2,9 @@
 
 Documents are sorted by range partitions, encoded, and packed into segments of
 whole documents. A segment is one row of a Parquet table: its documents with
-their lengths, and the coded blocks of their ids (see ``coder``). A document
-longer than a segment has one of its own. Where a segment's ids start within
-all ids follows from the sizes of those before it.
+their lengths, how often each id occurs, and the coded blocks (see ``coder``).
+A document longer than a segment has one of its own. Where a segment's ids start
+within all ids follows from the sizes of those before it.
 
 Words are encoded once and remembered: white space ends a token in the
 vocabularies this is meant for, so a text's ids are those of its words.
@@ -21,6 +21,9 @@ import unicodedata
 import uuid
 import zlib
 from collections.abc import Callable, Iterator
+from itertools import filterfalse
+from string import punctuation
+from typing import TYPE_CHECKING
 
 import numpy as np
 import pyarrow as pa
@@ -32,21 +35,41 @@ from pyspark.sql import Window
 from stockweave.llm.coder import decode_ids, encode_ids
 from stockweave.session import shared_folder
 
+if TYPE_CHECKING:
+    from tokenizers import Tokenizer
+
 END_ID = 1
 SEGMENT_IDS = 4_000_000
 WORDS_KEPT = 1_000_000
 GROUP_CHARS = 2_000_000
+# Byte-level vocabularies write a byte as the Latin-1 character of its number,
+# but number those that cannot be printed from 256 on.
+BYTE_LETTERS = {**{byte: 289 + byte - 0x7F for byte in range(0x7F, 0xA1)}, 0xAD: 323}
 _BLOCKS = pa.list_(pa.struct([("ids", pa.int32()), ("checksum", pa.int64()), ("code", pa.binary())]))
 _SEGMENT = pa.schema([("part", pa.int32()), ("segment", pa.int32()), ("n_ids", pa.int64()),
-                      ("doc_ids", pa.list_(pa.int64())), ("lengths", pa.list_(pa.int64())), ("blocks", _BLOCKS)])
+                      ("doc_ids", pa.list_(pa.int64())), ("lengths", pa.list_(pa.int64())), ("counts", pa.binary()), ("blocks", _BLOCKS)])
 _SEGMENT_SQL = ("part int, segment int, n_ids bigint, doc_ids array<bigint>, lengths array<bigint>, "
-                "blocks array<struct<ids:int,checksum:bigint,code:binary>>")
+                "counts binary, blocks array<struct<ids:int,checksum:bigint,code:binary>>")
 
 
 def _ends_in_letter(word: str) -> bool:
     """Whether the last letter stays one in lower case: that of "İ" gets a mark
     of its own, which would go with a full stop."""
-    return unicodedata.normalize("NFC", word[-1:].lower())[-1:].isalpha()
+    last = word[-1]
+    return last.isalpha() and (last.isascii() or unicodedata.normalize("NFC", last.lower())[-1].isalpha())
+
+
+def _spell(word: str) -> str | None:
+    """A word of letters as the vocabulary spells it: in lower case, with a
+    character for each UTF-8 byte. Other words, and those with a capital sigma,
+    whose lower case depends on its place, are left to the tokenizer."""
+    if not word.isalpha():
+        return None
+    if word.isascii():
+        return word.lower()
+    word = unicodedata.normalize("NFC", word)
+    lower = word.lower()
+    return lower.encode().decode("latin-1").translate(BYTE_LETTERS) if lower.isalpha() and "\u03a3" not in word else None
 
 
 class WordEncoder:
@@ -57,7 +80,11 @@ class WordEncoder:
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
+        from tokenizers.normalizers import Sequence
+        from tokenizers.pre_tokenizers import WhitespaceSplit
         self.tokenizer, self.words = Tokenizer.from_file(path), {"": b""}
+        self.letters = Tokenizer.from_file(path)  # for words of letters, normalised before
+        self.letters.normalizer, self.letters.pre_tokenizer = Sequence([]), WhitespaceSplit()
         self.closes = np.array([self.tokenizer.id_to_token(i).endswith("</w>") for i in range(self.tokenizer.get_vocab_size())])
 
     @classmethod
@@ -67,41 +94,49 @@ class WordEncoder:
             cls._loaded[path] = cls(path)
         return cls._loaded[path]
 
-    def _encode(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.array(e.ids, "<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    @staticmethod
+    def _encode(tokenizer: Tokenizer, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, "<u4") for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _learn(self, new: set[str]) -> None:
-        """Encode words that are not known yet. A closing full stop or comma
-        after a letter is a token of its own, so the word before it will do.
+        """Encode words that are not known yet. Closing ASCII punctuation after
+        a letter has tokens of its own, so it is encoded apart from the word.
         Words of letters are encoded together, and told apart by the tokens that
-        close a word, unless one of them holds several."""
-        closed = {w for w in new if w[-1] in ".," and _ends_in_letter(w[:-1])}
-        plain = (new - closed | {w[:-1] for w in closed} | {".", ","}) - self.words.keys()
-        words, others = [w for w in plain if w.isalpha()], [w for w in plain if not w.isalpha()]
-        groups = [words[i:i + 100] for i in range(0, len(words), 100)]
-        for group, ids in zip(groups, self._encode([" ".join(group) for group in groups])):
+        close a word."""
+        closed, stems, marks = [], [], []
+        for word in new:
+            if not word[-1].isalnum() and "<|" not in word:
+                stem = word.rstrip(punctuation)
+                if stem and len(stem) < len(word) and _ends_in_letter(stem):
+                    closed.append(word)
+                    stems.append(stem)
+                    marks.append(word[len(stem):])
+        plain = new.difference(closed).union(stems, marks) - self.words.keys()
+        words, spelt, others = [], [], []
+        for word in plain:
+            letters = _spell(word)
+            (words if letters else others).append(word)
+            if letters:
+                spelt.append(letters)
+        groups = range(0, len(words), 100)
+        for i, ids in zip(groups, self._encode(self.letters, [" ".join(spelt[i:i + 100]) for i in groups])):
             ends = (4 * np.flatnonzero(self.closes[ids]) + 4).tolist()
-            if len(ends) == len(group):
-                flat = ids.tobytes()
-                self.words.update((w, flat[a:b]) for w, a, b in zip(group, [0, *ends], ends))
-            else:
-                others += group
-        self.words.update((w, ids.tobytes()) for w, ids in zip(others, self._encode(others)))
-        self.words.update((w, self.words[w[:-1]] + self.words[w[-1]]) for w in closed)
+            flat = ids.tobytes()
+            self.words.update((w, flat[a:b]) for w, a, b in zip(words[i:i + 100], [0, *ends], ends))
+        self.words.update((w, ids.tobytes()) for w, ids in zip(others, self._encode(self.tokenizer, others)))
+        self.words.update((w, self.words[stem] + self.words[mark]) for w, stem, mark in zip(closed, stems, marks))
 
     def ids(self, texts: list[str]) -> list[np.ndarray]:
-        """The ids of each text. ASCII words are looked up in lower case, which
+        """The ids of each text. ASCII texts are looked up in lower case, which
         the vocabulary's normalisation gives them anyway."""
         split = []
         for text in texts:
             text = text.replace("\n", " ").replace("\t", " ").replace("\r", " ")
-            if "<|" in text:  # may hold a special token, which has a case
-                split.append(text.split(" "))
-            elif text.isascii():
-                split.append(text.lower().split(" "))
-            else:
-                split.append([w.lower() if w.isascii() else w for w in text.split(" ")])
-        new = set().union(*split) - self.words.keys()
+            # What looks like a special token has a case.
+            split.append((text.lower() if text.isascii() and "<|" not in text else text).split(" "))
+        new: set[str] = set()
+        for words in split:
+            new.update(filterfalse(self.words.__contains__, words))
         if len(self.words) + len(new) > WORDS_KEPT:
             self.words = {"": b""}
             new = set().union(*split) - {""}
@@ -133,9 +168,10 @@ def segments(vocabulary: str, end_id: int, segment_ids: int) -> Callable[[Iterat
 
         def segment() -> pa.RecordBatch:
             ids = np.concatenate(held)
-            blocks = [{"ids": n, "checksum": c, "code": code} for n, c, code in encode_ids(ids)]
+            counts, coded = encode_ids(ids)
+            blocks = [{"ids": n, "checksum": c, "code": code} for n, c, code in coded]
             return pa.RecordBatch.from_pylist([{"part": part, "segment": number, "n_ids": len(ids), "doc_ids": docs,
-                                                "lengths": [len(x) for x in held], "blocks": blocks}], _SEGMENT)
+                                                "lengths": [len(x) for x in held], "counts": counts, "blocks": blocks}], _SEGMENT)
 
         size = 0
         for names, texts in _groups(batches):
@@ -167,7 +203,7 @@ def write_tokens(docs: DataFrame, path: str, vocabulary: str, end_id: int = END_
 def _documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row in batch.to_pylist():
-            ids = decode_ids([(b["ids"], b["checksum"], b["code"]) for b in row["blocks"]]).astype("<u4")
+            ids = decode_ids(row["counts"], [(b["ids"], b["checksum"], b["code"]) for b in row["blocks"]]).astype("<u4")
             lengths = np.array(row["lengths"])
             ends = np.cumsum(lengths)
             sums = [zlib.crc32(ids[e - n:e].tobytes()) for n, e in zip(lengths, ends)]
@@ -178,7 +214,7 @@ def _documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row in batch.to_pylist():
-            ids = decode_ids([(b["ids"], b["checksum"], b["code"]) for b in row["blocks"]])
+            ids = decode_ids(row["counts"], [(b["ids"], b["checksum"], b["code"]) for b in row["blocks"]])
             ends = np.cumsum(row["lengths"])
             yield pa.record_batch([pa.array(row["doc_ids"], pa.int64()), pa.array(row["start"] + ends - row["lengths"]),
                                    pa.array(np.split(ids, ends[:-1]), pa.list_(pa.int64()))], names=["id", "start", "ids"])

@@ -17,14 +17,20 @@ VOCABULARY = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.jso
 @pytest.mark.parametrize("ids", [[], [7], [0] * 5000, list(range(65_536)), [65_535, 0] * 3000,
                                  random.Random(1).choices(range(300), k=9000), random.Random(2).choices(range(65_536), k=9000)])
 def test_coder_round_trip(ids):
-    assert decode_ids(encode_ids(np.array(ids, np.int64))).tolist() == ids
+    assert decode_ids(*encode_ids(np.array(ids, np.int64))).tolist() == ids
 
 
 def test_damage_is_noticed():
-    blocks = encode_ids(np.arange(3000) % 700)
+    counts, blocks = encode_ids(np.arange(3000) % 700)
     n, checksum, code = blocks[1]
     with pytest.raises(ValueError, match="block 1"):
-        decode_ids([blocks[0], (n, checksum, code[:8] + bytes([code[8] ^ 1]) + code[9:])])
+        decode_ids(counts, [blocks[0], (n, checksum, code[:8] + bytes([code[8] ^ 1]) + code[9:])])
+
+
+def test_code_is_smaller_than_that_of_general_compression():
+    ids = np.random.default_rng(3).zipf(1.3, 200_000) % 20_000
+    counts, blocks = encode_ids(ids)
+    assert len(counts) + sum(len(code) for _, _, code in blocks) < 0.9 * len(zlib.compress(ids.astype("<u2").tobytes(), 9))
 
 
 def test_files_hold_the_tokenizer_s_ids(spark, small):
@@ -56,7 +62,7 @@ def test_empty_table(spark):
 def test_words_get_the_ids_of_the_tokenizer():
     from tokenizers import Tokenizer
     rng, encoder, plain = random.Random(6), WordEncoder(VOCABULARY), Tokenizer.from_file(VOCABULARY)
-    parts = [*"aBzé.,'-1", "İ", "İ.", "ß", "ŉ", "יִ", "中", " ", " ", " ", "\n", "don't", "it's", "<|endoftext|>"]
+    parts = [*"aBzé.,'-1", "İ", "İ.", "ß", "ŉ", "יִ", "中", " ", " ", " ", "\n", "don't", "it's", "<|endoftext|>", "%%%", "!", "_", "7"]
     texts = ["", "İ.", "AYDINLIĞI, İ, ", *["".join(rng.choices(parts, k=rng.randint(1, 15))) for _ in range(6000)]]
     for _ in range(2):  # the second time from memory
         assert [x.tolist() for x in encoder.ids(texts)] == [plain.encode(t, add_special_tokens=False).ids for t in texts]
