@@ -5,7 +5,9 @@ the spill files. Each bucket streams through an open-addressing hash table (a
 Python ``dict``) whose keys are the complete contents, so equal hashes never
 pass for equal texts. A bucket's table stops growing at ``table_bytes``:
 contents that no longer fit go, as records, to the next level, which partitions
-them again by other hash digits, until nothing is left over.
+them again by other hash digits, until nothing is left over. Each level has as
+many buckets as the bytes that reach it need, with tables half full on average,
+so few levels do for a corpus of any size.
 
 Copies are combined in a first small table before the shuffle, so a content
 that fills a third of the corpus arrives as a few records. What comes back is
@@ -80,16 +82,20 @@ def bucket_table(table_bytes: int) -> Callable[[Iterator[pa.RecordBatch]], Itera
 def content_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                    table_bytes: int = TABLE_BYTES) -> DataFrame:
     """One row per distinct content: digest, keep (largest id) and size."""
-    shared_folder(docs.sparkSession)
+    spark = docs.sparkSession
+    shared_folder(spark)
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("content"))
-    records, level, done = rows.mapInArrow(combine, _RECORD_SQL), 0, None
+    load = F.sum(F.coalesce(F.octet_length("content"), F.lit(0)) + _ENTRY_BYTES)
+    records, level, done, size = rows.mapInArrow(combine, _RECORD_SQL), 0, None, rows.agg(load).first()[0] or 0
     while True:
+        buckets = max(spark.sparkContext.defaultParallelism, -(-2 * size // table_bytes))
         digits = F.xxhash64(F.lit(level), "digest")
-        filled = records.repartition(digits).mapInArrow(bucket_table(table_bytes), _RECORD_SQL).checkpoint()
+        filled = records.repartition(buckets, digits).mapInArrow(bucket_table(table_bytes), _RECORD_SQL).checkpoint()
         groups = filled.filter("content IS NULL").drop("content")
         done = groups if done is None else done.unionAll(groups)
         records, level = filled.filter("content IS NOT NULL"), level + 1
-        if records.isEmpty():
+        size = records.agg(load).first()[0]
+        if not size:
             return done
 
 
