@@ -2,8 +2,9 @@
 
 A fingerprint holds, for each of 64 bits, whether most of the text's word
 shingles have it set in their XXH64. Two fingerprints that differ in at most
-``radius`` bits agree on at least ``BLOCKS - radius`` of ``BLOCKS`` bit blocks,
-so every close pair meets in a bucket keyed by that many equal blocks.
+``radius`` bits agree on all but ``radius`` of any number of bit blocks, so
+every close pair meets in a bucket keyed by the blocks that agree. The more
+fingerprints there are, the more blocks: keys get longer and buckets stay small.
 
 Within buckets, fingerprints are stored as vertical bit planes: bit k of eight
 rows in one byte. Comparing all rows with the rows s places further takes one
@@ -35,7 +36,8 @@ from pyspark.sql.types import LongType
 from stockweave.llm.components import connected_components
 from stockweave.session import shared_folder
 
-BLOCKS = 6
+MAX_RADIUS = 5
+CROWD = 64  # fingerprints of a bucket, if they were spread evenly
 CELL = 4096
 BATCH = 65_536
 SHINGLES_AT_ONCE = 100_000
@@ -165,21 +167,30 @@ def links(radius: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Recor
     return compare
 
 
-def bucket_keys(radius: int) -> Column:
+def block_count(prints: int, radius: int) -> int:
+    """The fewest blocks that leave buckets at most ``CROWD`` fingerprints."""
+    blocks = radius + 2
+    while prints >> 64 * (blocks - radius) // blocks > CROWD:
+        blocks += 1
+    return blocks
+
+
+def bucket_keys(radius: int, blocks: int) -> Column:
     """All keys of a fingerprint ``print``: the choice of blocks and their bits."""
-    edges = [64 * i // BLOCKS for i in range(BLOCKS + 1)]
+    edges = [64 * i // blocks for i in range(blocks + 1)]
     masks = [(1 << b) - (1 << a) for a, b in zip(edges, edges[1:])]
     signed = lambda m: m - (1 << 64) if m >> 63 else m
-    chosen = [signed(sum(m)) for m in combinations(masks, BLOCKS - radius)]
+    chosen = [signed(sum(m)) for m in combinations(masks, blocks - radius)]
     return F.array(*[F.xxhash64(F.lit(i), F.col("print").bitwiseAND(F.lit(m).cast("long"))) for i, m in enumerate(chosen)])
 
 
-def close_fingerprints(prints: DataFrame, radius: int) -> DataFrame:
+def close_fingerprints(prints: DataFrame, radius: int, blocks: int | None = None) -> DataFrame:
     """Distinct ``print`` values to links (a, b) that connect all that are
     within ``radius`` bits of each other, directly or through others."""
-    if not 0 <= radius < BLOCKS:
-        raise ValueError(f"radius must be below {BLOCKS}")
-    keyed = prints.select("print", F.explode(bucket_keys(radius)).alias("key"))
+    if not 0 <= radius <= MAX_RADIUS:
+        raise ValueError(f"radius must be from 0 to {MAX_RADIUS}")
+    keys = bucket_keys(radius, blocks or block_count(prints.count(), radius))
+    keyed = prints.select("print", F.explode(keys).alias("key"))
     shared = keyed.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1")
     parts = F.ceil(F.col("n") / CELL).cast("int")
     own = F.pmod(F.xxhash64("print", "key"), F.col("parts")).cast("int")

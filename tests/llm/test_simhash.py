@@ -42,8 +42,8 @@ def test_components_of_chains_stars_and_cycles(spark):
     assert connected_components(spark.createDataFrame([], "a string, b string")).count() == 0
 
 
-@pytest.mark.parametrize("cell", [4096, 60])
-def test_links_equal_all_pairs(spark, monkeypatch, cell):
+@pytest.mark.parametrize("cell, blocks", [(4096, None), (60, None), (4096, 8)])
+def test_links_equal_all_pairs(spark, monkeypatch, cell, blocks):
     """Small cells cut the buckets into parts that meet in pairs."""
     monkeypatch.setattr(simhash, "CELL", cell)
     rng = np.random.default_rng(2)
@@ -54,10 +54,16 @@ def test_links_equal_all_pairs(spark, monkeypatch, cell):
     near = np.bitwise_count(prints.view(np.uint64)[:, None] ^ prints.view(np.uint64)) <= 4
     want = reach([(int(prints[a]), int(prints[b])) for a, b in zip(*np.nonzero(near)) if a != b])
     table = spark.createDataFrame([(int(p),) for p in prints], "print bigint")
-    got = {r.node: r.component for r in connected_components(close_fingerprints(table, 4)).collect()}
+    got = {r.node: r.component for r in connected_components(close_fingerprints(table, 4, blocks)).collect()}
     assert got == want and len(want) > 100
 
 
+def test_buckets_stay_small_in_a_large_corpus():
+    counts = {n: simhash.block_count(n, 4) for n in (0, 10**6, 10**9, 10**11)}
+    assert counts == {0: 6, 10**6: 6, 10**9: 7, 10**11: 8}
+    assert all(n / 2 ** (64 * (b - 4) // b) < simhash.CROWD + 1 for n, b in counts.items())
+
+
 def test_groups_equal_slow_version(spark):
     random.seed(1)
     words = [f"w{i}" for i in range(300)]
