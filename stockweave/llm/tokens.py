@@ -21,7 +21,8 @@ import unicodedata
 import uuid
 import zlib
 from collections.abc import Callable, Iterator
-from itertools import filterfalse
+from itertools import compress, repeat
+from operator import is_
 from string import punctuation
 from typing import TYPE_CHECKING
 
@@ -134,16 +135,17 @@ class WordEncoder:
             text = text.replace("\n", " ").replace("\t", " ").replace("\r", " ")
             # What looks like a special token has a case.
             split.append((text.lower() if text.isascii() and "<|" not in text else text).split(" "))
+        found = [list(map(self.words.get, words)) for words in split]
         new: set[str] = set()
-        for words in split:
-            new.update(filterfalse(self.words.__contains__, words))
+        for words, ids in zip(split, found):
+            new.update(compress(words, map(is_, ids, repeat(None))))
         if len(self.words) + len(new) > WORDS_KEPT:
             self.words = {"": b""}
-            new = set().union(*split) - {""}
         if new:
             self._learn(new)
-        known = self.words.__getitem__
-        return [np.frombuffer(b"".join(map(known, words)), "<u4") for words in split]
+        known = self.words
+        return [np.frombuffer(b"".join([known[w] if i is None else i for w, i in zip(words, ids)]), "<u4")
+                for words, ids in zip(split, found)]
 
 
 def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[int | None], list[str]]]:
