@@ -151,3 +151,8 @@ def test_ledger_plan_has_no_python_or_slot_expansion(spark, small):
     plan = P.nightly_stock_reconciliation(spark, small)._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "Window" not in plan
+
+
+def test_positions_are_dealt_over_all_tasks_before_they_get_slots(spark, small):
+    from stockweave.plans.inventory import slot_audit_hash
+    assert slot_audit_hash(spark, small).rdd.getNumPartitions() >= 4 * spark.sparkContext.defaultParallelism
