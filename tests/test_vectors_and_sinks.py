@@ -124,3 +124,8 @@ def test_object_table_lists_files(spark, scratch):
     assert rows["a.pdf"]["content_type"] == "application/pdf" and rows["a.pdf"]["readable"]
     assert rows["b.txt"]["size"] == 5 and rows["b.txt"]["content_type"] == "text/plain"
     assert set(r["file_name"] for r in object_table(spark, str(p), glob="*.pdf").collect()) == {"a.pdf"}
+
+
+def test_rows_are_not_sent_more_often_when_there_are_more():
+    assert VX.blocks_for(100) == 1 and VX.blocks_for(20_000) == 10
+    assert VX.blocks_for(100_000) == VX.blocks_for(500_000) == VX.SPREAD_BLOCKS
