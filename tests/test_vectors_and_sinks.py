@@ -129,3 +129,12 @@ def test_object_table_lists_files(spark, scratch):
 def test_rows_are_not_sent_more_often_when_there_are_more():
     assert VX.blocks_for(100) == 1 and VX.blocks_for(20_000) == 10
     assert VX.blocks_for(100_000) == VX.blocks_for(500_000) == VX.SPREAD_BLOCKS
+
+
+def test_clusters_that_a_query_is_sent_to_are_bounded(spark, monkeypatch):
+    monkeypatch.setattr(VX, "MOST_CLUSTERS", 4)
+    sent = []
+    monkeypatch.setattr(VX, "blocked_topk", lambda queries, *rest, **more: sent.append(queries.groupBy("id").count().agg({"count": "max"}).first()[0]))
+    df = spark.range(900).selectExpr("id", "array(sin(id), cos(id), sin(id * 3)) AS v")
+    VX.approx_knn(df, "id", "v")
+    assert sent == [1]
