@@ -285,7 +285,11 @@ def sliding_window_stream(txns: DataFrame, delay: str = "6 minutes", window: str
     windows that changed - early results - and a late row within the delay
     updates its windows again; rows later than the watermark are dropped.
 
-    A window holds the set of its checkouts, so a replay changes nothing."""
+    A window holds the set of its checkouts, so a replay changes nothing. Over a
+    table, which is complete, the same windows are summed from their minutes."""
+    if not txns.isStreaming:
+        minutes = [int(pd.Timedelta(span).total_seconds()) // 60 for span in (window, slide)]
+        return R.sliding_windows(txns.filter(F.col("event_timestamp").isNotNull()), *minutes).drop("overrides_per_hour").fillna(0.0, ["discount_total"])
     w = F.window("event_timestamp", window, slide)
     return (txns.filter(F.col("cashier_id").isNotNull()).withWatermark("event_timestamp", delay)
                 .groupBy("store_id", "cashier_id", w.alias("w"))

@@ -218,3 +218,8 @@ def test_alert_streams_equal_batch(spark, small, scratch):
     routed = R.route_cashier_scores(feats, scores)
     assert spark.read.parquet(stats).count() == routed.count()
     _same_rows(spark.read.parquet(alerts).drop("batch"), R.abuse_alerts(routed))
+
+
+def test_windows_over_a_table_keep_no_set_of_checkouts(spark, small):
+    from stockweave.plans.streams import late_tolerant_window_stream
+    assert "collect_set" not in late_tolerant_window_stream(spark, small)._jdf.queryExecution().toString()
