@@ -2,7 +2,7 @@
 classifier, with grouped cross-validation.
 
 Training is distributed (MLlib's logistic regression aggregates gradients
-across partitions); scoring is a plain ``transform``.
+across partitions); scoring is an expression over the feature columns.
 """
 
 from __future__ import annotations
@@ -13,7 +13,6 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -68,12 +67,18 @@ def fit(df: DataFrame, cols: list[str]) -> PipelineModel:
 
 
 def score(model: PipelineModel, df: DataFrame, cols: list[str], threshold: float = 0.5) -> DataFrame:
-    """Adds ``risk_score`` (probability of class 1) and ``predicted_label``."""
-    out = model.transform(_fill(df, cols))
-    p1 = vector_to_array("probability")[1]
-    return (out.withColumn("risk_score", p1)
-               .withColumn("predicted_label", F.when(F.col("risk_score") >= threshold, F.lit("1")).otherwise(F.lit("0")))
-               .drop("_raw", "features", "rawPrediction", "probability", "prediction"))
+    """Adds ``risk_score`` (probability of class 1) and ``predicted_label``.
+
+    The fitted weights are written out as an expression. ``model.transform``
+    would send the model to the tasks with its training summary, which refers to
+    the session and can't be sent once an ``Observation`` was used in it."""
+    _, scaler, logistic = model.stages
+    margin = F.lit(float(logistic.intercept))
+    for c, weight, mean, std in zip(cols, logistic.coefficients, scaler.mean, scaler.std):
+        if std:
+            margin = margin + (F.col(c) - F.lit(float(mean))) * F.lit(float(1.0 / std)) * F.lit(float(weight))
+    return (_fill(df, cols).withColumn("risk_score", 1.0 / (1.0 + F.exp(-margin)))
+                           .withColumn("predicted_label", F.when(F.col("risk_score") >= threshold, F.lit("1")).otherwise(F.lit("0"))))
 
 
 @dataclass

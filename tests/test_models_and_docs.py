@@ -81,3 +81,19 @@ def test_order_scorer_beats_chance_on_held_out_rows(spark, data_root):
     scored = M.score(model, fold.filter("_f = 0"), M.ORDER_FEATURES)
     auc = BinaryClassificationEvaluator(rawPredictionCol="risk_score", labelCol="label").evaluate(scored)
     assert auc > 0.55
+
+
+def test_scores_equal_the_model_after_an_observation(spark):
+    from pyspark.ml.linalg import Vectors
+    from pyspark.sql import Observation
+
+    from stockweave.operators import models as M
+    rows = spark.range(60).select("id", (F.col("id") % 7).cast("double").alias("a"), F.lit(3.0).alias("b"),
+                                  (F.col("id") % 7 + F.col("id") % 3 > 4).cast("double").alias("label"))
+    seen = Observation()
+    spark.range(3).observe(seen, F.sum("id").alias("n")).collect()
+    model = M.fit(rows, ["a", "b"])
+    _, scaler, logistic = model.stages
+    for r in M.score(model, rows, ["a", "b"]).collect():
+        scaled = Vectors.dense((r["a"] - scaler.mean[0]) / scaler.std[0], 0.0)
+        assert r["risk_score"] == pytest.approx(logistic.predictProbability(scaled)[1])
