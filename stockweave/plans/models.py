@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockweave.operators import alerts as R
 from stockweave.operators import models as M
 from stockweave.plans.common import load
+from stockweave.session import shared_folder
 
 
 def order_training_frame(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -32,8 +35,12 @@ def order_anomaly_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def abuse_training_frame(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """(all feature rows, audited rows with a label)."""
-    feats = M.abuse_model_frame(R.cashier_trailing_features(load(spark, data_dir, "pos_txn")))
+    """(all feature rows, audited rows with a label). Training and scoring read
+    the features several times, so they are worked out once and stored."""
+    stored = f"{shared_folder(spark)}/abuse-features-{uuid.uuid4().hex}"
+    rows = M.abuse_model_frame(R.cashier_trailing_features(load(spark, data_dir, "pos_txn")))
+    rows.select("transaction_id", "cashier_id", *M.ABUSE_FEATURES).write.parquet(stored)
+    feats = spark.read.parquet(stored)
     audits = (R.latest_scores(load(spark, data_dir, "txn_scores"), "cashier_abuse")
               .filter(F.col("audit_label").isNotNull())
               .select("transaction_id", F.col("audit_label").cast("double").alias("label")))
