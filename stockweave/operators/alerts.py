@@ -23,6 +23,8 @@ ABUSE_TYPE, ABUSE_SOURCE = "cashier_promo_abuse", "cashier_abuse_model"
 UNSCORED = "FLAG_UNSCORED_PENDING_AUDIT"
 
 HOUR_MICROS = 3_600_000_000
+TRAILING_INPUTS = ["store_id", "cashier_id", "event_timestamp", "discount", "subtotal_amount",
+                   "manual_discount_flag", "promo_code_applied", "total"]
 
 
 def order_features(txns: DataFrame) -> DataFrame:
@@ -66,8 +68,8 @@ def order_anomaly_alerts(txns: DataFrame, scores: DataFrame, threshold: float =
     """Alerts for checkouts the order-anomaly model labels 1 with risk at
     least ``threshold``."""
     s = latest_scores(scores, ANOMALY_TYPE).select("transaction_id", "risk_score", "predicted_label")
-    t = distinct_checkouts(txns, ["event_timestamp", "store_id", "cashier_id", "discount", "subtotal_amount"])
-    j = t.join(s, "transaction_id", "inner").filter(is_high_risk(threshold))
+    t = txns.select("transaction_id", "event_timestamp", "store_id", "cashier_id", "discount", "subtotal_amount")
+    j = t.join(s, "transaction_id", "inner").filter(is_high_risk(threshold)).distinct()  # replays among the few that are left
     return j.select(
         alert_id("ALT-ANOMALY-", F.col("event_timestamp"), F.col("transaction_id")).alias("alert_id"),
         "store_id", F.lit(ANOMALY_TYPE).alias("alert_type"), F.lit(ANOMALY_SOURCE).alias("alert_source"),
@@ -104,10 +106,15 @@ def cashier_trailing_features(txns: DataFrame, seconds: int = 3600) -> DataFrame
     """Each checkout with its cashier's activity over the trailing window:
     transactions, promos (discount > 0), promo rate, manual overrides,
     total discount and 100 x discount / subtotal."""
-    cols = ["store_id", "cashier_id", "event_timestamp", "discount", "subtotal_amount",
-            "manual_discount_flag", "promo_code_applied", "total"]
-    base = (distinct_checkouts(txns.filter(F.col("cashier_id").isNotNull()), cols)
-            .select("transaction_id", *cols)
+    return trailing_features(distinct_checkouts(txns.filter(F.col("cashier_id").isNotNull()), TRAILING_INPUTS), seconds)
+
+
+def trailing_features(checkouts: DataFrame, seconds: int = 3600, marked: str | None = None) -> DataFrame:
+    """:func:`cashier_trailing_features` of checkouts without replays. With
+    ``marked``, the name of a boolean column, only of those whose trailing
+    window holds a marked checkout."""
+    base = (checkouts.filter(F.col("cashier_id").isNotNull())
+            .select("transaction_id", *TRAILING_INPUTS, *([marked] if marked else []))
             .withColumn("_us", F.unix_micros("event_timestamp")))
     metrics = {
         "txn_count": F.count(F.lit(1)),
@@ -116,7 +123,11 @@ def cashier_trailing_features(txns: DataFrame, seconds: int = 3600) -> DataFrame
         "_disc": F.sum(F.col("discount").cast("decimal(28,6)")),
         "_sub": F.sum(F.col("subtotal_amount").cast("decimal(28,6)")),
     }
+    if marked:
+        metrics["_marked"] = F.count_if(F.col(marked))
     w = trailing_window_metrics(base, ["store_id", "cashier_id"], "_us", seconds * 1_000_000, metrics)
+    if marked:
+        w = w.filter(F.col("_marked") > 0)
     return w.select(
         "transaction_id", "store_id", "cashier_id", "event_timestamp",
         F.col("txn_count").cast("long").alias("txn_count"),

@@ -180,10 +180,16 @@ def decode_cells(df: DataFrame, key: str, schema: dict[str, T.StructType]) -> Da
 def export_transactions(txns: DataFrame) -> DataFrame:
     """Checkout export keyed ``store#transaction`` with a 22-field ``tx``
     struct; basket items travel as JSON text."""
-    t = distinct_checkouts(txns)
+    return distinct_checkouts(txns).select(transaction_key(), transaction_struct())
+
+
+def transaction_key() -> Column:
+    return F.concat_ws("#", "store_id", "transaction_id").alias("rowkey")
+
+
+def transaction_struct() -> Column:
     fields = [F.to_json("items").alias("items") if c == "items" else F.col(c) for c in TX_FIELDS]
-    return t.select(F.concat_ws("#", "store_id", "transaction_id").alias("rowkey"),
-                    F.struct(*fields).alias("tx"))
+    return F.struct(*fields).alias("tx")
 
 
 def export_alerts(alerts: DataFrame) -> DataFrame:

@@ -46,41 +46,52 @@ def _on_days(rows: DataFrame | None, days: list[dt.date | None], like: DataFrame
     return rows.filter(known | F.col("event_day").isNull() if None in days else known)
 
 
-def _with_later_hour(fresh: DataFrame, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The checkouts around the fresh ones of their cashiers, and the ids of
-    those whose trailing hour holds a fresh one."""
+def _around(fresh: DataFrame, stored: DataFrame) -> DataFrame:
+    """The fresh checkouts, marked as such, and the stored ones of their cashiers."""
+    columns = ["transaction_id", *R.TRAILING_INPUTS]
     cashiers = fresh.filter("cashier_id IS NOT NULL").select(*CASHIER).distinct()
-    around = stored.join(cashiers, CASHIER, "left_semi").withColumn("fresh", F.lit(False)).unionByName(fresh.withColumn("fresh", F.lit(True)))
-    timed = around.filter("cashier_id IS NOT NULL").select("transaction_id", *CASHIER, "fresh", F.unix_micros("event_timestamp").alias("us"))
-    counted = R.trailing_window_metrics(timed, CASHIER, "us", HOUR_SECONDS * 1_000_000, {"n_fresh": F.count_if("fresh")})
-    return around, counted.filter("n_fresh > 0").select("transaction_id")
+    near = stored.select(*columns).join(cashiers, CASHIER, "left_semi")
+    return near.withColumn("fresh", F.lit(False)).unionByName(fresh.select(*columns).withColumn("fresh", F.lit(True)))
+
+
+def _without(rows: DataFrame, known: DataFrame) -> DataFrame:
+    same = [F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}")) for c in KEYS]
+    return rows.alias("new").join(known.alias("old"), same, "left_anti")
 
 
 def add_checkouts(tables: CommittedTables, arrived: DataFrame, scores: DataFrame, notes: dict | None = None, fan: int = 8) -> None:
-    """Bring all live tables forward by the checkouts that arrived."""
+    """Bring all live tables forward by the checkouts that arrived.
+
+    Whole checkouts, with their baskets, are shuffled once: replays are dropped
+    and alerts joined by the same key. The stored checkouts keep their alerts,
+    so the enriched transactions are read off them row by row.
+    """
     state = tables.state()
-    arrived = arrived.dropDuplicates(KEYS).withColumn("event_day", utc_date(F.col("event_timestamp")))
+    arrived = arrived.withColumn("event_day", utc_date(F.col("event_timestamp")))
     days = [r[0] for r in arrived.select("event_day").distinct().collect()]  # a calendar's worth at most
     stored = tables.read("checkouts", state["tables"].get("checkouts", []))
-    same = [F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}")) for c in KEYS]
-    fresh = arrived.alias("new").join(_on_days(stored, days, arrived).select(*KEYS).alias("old"), same, "left_anti")
-    written = {"checkouts": tables.write(fresh.repartition("event_day", "store_id"), "checkouts", ["event_day"])}
+    known = _on_days(stored, days, arrived).select(*KEYS)
+
+    by_cashier = arrived.filter("cashier_id IS NOT NULL").select("transaction_id", *R.TRAILING_INPUTS)
+    abuse = R.abuse_alerts(R.route_cashier_scores(by_cashier, scores)).distinct()
+    raised = R.consolidate_alerts(R.order_anomaly_alerts(arrived, scores), abuse)
+    written = {"alerts": tables.write(_without(raised, known), "alerts")}
+    alerts = S.export_alerts(tables.read("alerts", [written["alerts"]]))
+
+    once = (_without(arrived, known).withColumn("rowkey", S.transaction_key()).repartition("rowkey")
+                                    .dropDuplicates(["rowkey", *KEYS]).select("rowkey", F.struct(*arrived.columns).alias("tx")))
+    fresh = S.enrich_transactions(once, alerts).filter("tx IS NOT NULL").select("tx.*", *S.ALERT_KINDS)
+    written["checkouts"] = tables.write(fresh, "checkouts", ["event_day"])
     if not written["checkouts"]:  # replays only
         return tables.commit({}, notes)
-    fresh = tables.read("checkouts", [written["checkouts"]]).select(*arrived.columns)
+    fresh = tables.read("checkouts", [written["checkouts"]])
+    written["enriched_transactions"] = tables.write(fresh.select(S.transaction_key(), S.transaction_struct(), *S.ALERT_KINDS), "enriched_transactions")
 
     near = {day + dt.timedelta(days=n) for day in days if day for n in (-1, 0, 1)}
-    around, touched = _with_later_hour(fresh, _on_days(stored, [*near], arrived).select(*arrived.columns))
-    features = R.cashier_trailing_features(around, HOUR_SECONDS).join(touched, "transaction_id", "left_semi")
-    routed = R.route_cashier_scores(features, scores)
-    stats = S.cashier_stats_rows(routed).withColumn("version", F.lit(state["number"]))
+    features = R.trailing_features(_around(fresh, _on_days(stored, [*near], arrived)), HOUR_SECONDS, "fresh")
+    stats = S.cashier_stats_rows(R.route_cashier_scores(features, scores)).withColumn("version", F.lit(state["number"]))
     written["cashier_stats"] = tables.write(stats, "cashier_stats")
 
-    abuse = R.abuse_alerts(routed.join(fresh.select("transaction_id"), "transaction_id", "left_semi"))
-    written["alerts"] = tables.write(R.consolidate_alerts(R.order_anomaly_alerts(fresh, scores), abuse), "alerts")
-    alerts = S.export_alerts(tables.read("alerts", [written["alerts"]]))
-    written["enriched_transactions"] = tables.write(S.enrich_transactions(S.export_transactions(fresh), alerts), "enriched_transactions")
-
     after = {}
     for name, folder in written.items():
         keys = SORTED_BY[name]
@@ -111,7 +122,11 @@ def start_live_tables(spark: SparkSession, source: str, scores: DataFrame, root:
 def read_live_table(tables: CommittedTables, name: str) -> DataFrame | None:
     """A live table as of its newest commit, one row per key."""
     rows = tables.read(name)
-    return newest_stats(rows).drop("version") if rows is not None and name == "cashier_stats" else rows
+    if rows is None:
+        return None
+    if name == "cashier_stats":
+        return newest_stats(rows).drop("version")
+    return rows.drop(*S.ALERT_KINDS) if name == "checkouts" else rows
 
 
 def live_table_counts(tables: CommittedTables) -> DataFrame:
@@ -121,7 +136,9 @@ def live_table_counts(tables: CommittedTables) -> DataFrame:
             "enriched_transactions": utc_date(F.col("tx.event_timestamp"))}
     counts = None
     for name, day in days.items():
-        own = (read_live_table(tables, name).groupBy(day.alias("event_date")).agg(F.count("*").alias("row_count"))
-                                            .select(F.lit(name).alias("table_name"), "event_date", "row_count"))
+        rows = tables.read(name)
+        # Only the day of each version is compared, not whole rows.
+        dated = newest_stats(rows.select("row_key", "version", day.alias("event_date"))) if name == "cashier_stats" else rows.select(day.alias("event_date"))
+        own = dated.groupBy("event_date").agg(F.count("*").alias("row_count")).select(F.lit(name).alias("table_name"), "event_date", "row_count")
         counts = own if counts is None else counts.unionByName(own)
     return counts
